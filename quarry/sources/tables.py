@@ -30,13 +30,14 @@ POST_SCHEMA = T.StructType(
     ]
 )
 
-# CSV options that keep every value as written: no trimming, null as an
-# unquoted empty field and the empty string as a quoted one.
+# CSV options that keep every value as written: no trimming, null written
+# as the token \N and the empty string as a quoted empty field, so the two
+# stay apart when read back.
 _CSV_OPTIONS = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "escape": '"',
     "multiLine": "false",
