@@ -57,15 +57,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder and
+    reading it back.
 
-    The result survives the loss of executors and is not recomputed by the
-    next action.
+    One pass computes the plan (a reliable RDD checkpoint would compute it
+    twice); the result survives the loss of executors, is not recomputed by
+    later actions, and its scans get column pruning and filter pushdown.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
-    return df.checkpoint(eager=True)
+    path = new_output_dir(df.sparkSession, f"stage-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
