@@ -28,7 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.interactions import distinct_pairs, popular_items
-from quarry.session import broadcast_checked, materialize
+from quarry.session import materialize
+
+# Largest number of candidate extensions that is broadcast to the occurrences.
+MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
 def _names(k: int) -> list[str]:
@@ -79,9 +82,12 @@ def extension_candidates(frequent: DataFrame, k: int) -> DataFrame:
     return a.join(b, reduce(lambda x, y: x & y, cond)).select(*cols, F.col(f"b_{cols[-1]}").alias("nxt"))
 
 
-def _extend(occ: DataFrame, candidates: DataFrame, weighted: DataFrame, k: int) -> DataFrame:
+def _extend(occ: DataFrame, candidates: DataFrame, n_candidates: int, weighted: DataFrame, k: int) -> DataFrame:
     cols = _names(k)
-    ext = occ.join(broadcast_checked(candidates), cols)
+    # Candidates derive from the frequent k-sets only; their counted size decides the broadcast.
+    if n_candidates <= MAX_BROADCAST_CANDIDATES:
+        candidates = F.broadcast(candidates)
+    ext = occ.join(candidates, cols)
     member = weighted.select("user", F.col("item").alias("nxt"), F.col("m").alias("m_new"))
     ext = ext.join(member, ["user", "nxt"])
     return ext.select("user", *cols, F.col("nxt").alias(f"i{k + 1}"), (F.col("w") * F.col("m_new")).alias("w"))
@@ -106,6 +112,8 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
         base = weighted.join(keep, "item", "left_semi")
     base = materialize(base.select("user", "item", "m"), "itemset_base")
 
+    # Level 2 pairs are recomputed rather than stored: a heavy basket yields
+    # many pairs and recomputing the self-join is cheaper than writing them.
     occ_all = _pair_occurrences(base)
     freq = materialize(_count(occ_all, 2, min_support), "itemsets_2")
     levels = [_as_itemsets(freq, 2)]
@@ -113,11 +121,14 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
     while max_k is None or k < max_k:
         if freq.isEmpty():
             break
-        occ = materialize(occ_all.join(freq.select(*_names(k)), _names(k), "left_semi"), f"occurrences_{k}")
-        candidates = materialize(extension_candidates(freq, k), f"candidates_{k + 1}")
-        if candidates.isEmpty():
+        occ = occ_all.join(freq.select(*_names(k)), _names(k), "left_semi")
+        candidates = extension_candidates(freq, k)
+        n_candidates = candidates.count()
+        if n_candidates == 0:
             break
-        occ_all = _extend(occ, candidates, base, k)
+        # Occurrences of size k+1 are written once and serve both the count
+        # and the next extension.
+        occ_all = materialize(_extend(occ, candidates, n_candidates, base, k), f"occurrences_{k + 1}")
         k += 1
         freq = materialize(_count(occ_all, k, min_support), f"itemsets_{k}")
         levels.append(_as_itemsets(freq, k))

@@ -65,13 +65,16 @@ def keyword_posts(posts: DataFrame, phrases: list[str]) -> DataFrame:
     return posts.where(keyword_match(F.col("text"), phrases))
 
 
-def _raw_tokens(posts: DataFrame) -> DataFrame:
+def _raw_tokens(posts: DataFrame, keep_all: bool = False):
     one = posts.select("post_id", "text").dropDuplicates(["post_id"])
     tok = one.select("post_id", F.posexplode(F.split(F.lower(F.col("text")), " ", -1)).alias("pos", "token"))
     skip = F.lit(False)
     for p in SKIPPED_PREFIXES:
         skip = skip | F.col("token").startswith(p)
-    return one, tok.where((F.col("token") != "") & ~skip)
+    valid = (F.col("token") != "") & ~skip
+    if keep_all:
+        return one, tok.withColumn("valid", valid)
+    return one, tok.where(valid)
 
 
 def tokenize_posts(posts: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -85,16 +88,24 @@ def tokenize_posts(posts: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def lexicon_scores(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(post_id, s1, s2, s3, s4): per distinct post, the sums of emotion, hashtag,
-    phrase and affect scores over its tokens; 0.0 without hits."""
-    one, tok = _raw_tokens(posts)
-    stops = broadcast_checked(stopwords.select(F.col("word").alias("token")), MAX_LEXICON_ROWS)
-    lex = broadcast_checked(lexicons.select("lexicon", F.col("term").alias("token"), "score"), MAX_LEXICON_ROWS)
-    hits = tok.join(stops, "token", "left_anti").join(lex, "token")
-    sums = hits.groupBy("post_id").agg(
-        *[F.sum(F.when(F.col("lexicon") == n, F.col("score"))).alias(f"s{i}") for i, n in enumerate(LEXICON_ORDER, 1)]
+    phrase and affect scores over its tokens; 0.0 without hits.
+
+    Stop words and lexicon terms are attached with broadcast left joins, so
+    every post keeps at least one row and the per-post sums reuse the
+    partitioning of the deduplication shuffle.
+    """
+    one, tok = _raw_tokens(posts, keep_all=True)
+    stops = broadcast_checked(stopwords.select(F.col("word").alias("stop")), MAX_LEXICON_ROWS)
+    lex = broadcast_checked(lexicons.select("lexicon", "term", "score"), MAX_LEXICON_ROWS)
+    tok = tok.join(stops, F.col("token") == F.col("stop"), "left")
+    scoring = F.when(F.col("valid") & F.col("stop").isNull(), F.col("token"))
+    hits = tok.join(lex, scoring == F.col("term"), "left")
+    return hits.groupBy("post_id").agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("lexicon") == n, F.col("score"))), F.lit(0.0)).alias(f"s{i}")
+            for i, n in enumerate(LEXICON_ORDER, 1)
+        ]
     )
-    out = one.select("post_id").join(sums, "post_id", "left")
-    return out.select("post_id", *[F.coalesce(F.col(f"s{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(1, 5)])
 
 
 def vote(s1: Column, s2: Column, s3: Column, s4: Column, mode: str = "symmetric") -> Column:

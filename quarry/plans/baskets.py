@@ -162,7 +162,7 @@ def rule_report_lines(rules: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _job(spark: SparkSession, data_dir: str, bag: bool, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     rules, counts = _rules(spark, data_dir, bag)
-    report = materialize(rule_report_lines(rules, counts), "rule_report")
+    report = rule_report_lines(rules, materialize(counts, "itemset_counts"))
     out = out_dir or new_output_dir(spark, "rule-report-bag" if bag else "rule-report")
     write_text_lines(report, "line", out, order=["line_no"], single_file=True)
     return rules, report

@@ -117,7 +117,7 @@ def rating_report_lines(ratings: DataFrame, target: str) -> DataFrame:
 def _job(spark: SparkSession, data_dir: str, target: str, k: int, order: str, out_dir: str | None):
     pruned = _pruned(spark, data_dir)
     ratings = materialize(rc.complete_ratings(pruned, target, k, order), "complete_ratings")
-    report = materialize(rating_report_lines(ratings, target), "rating_report")
+    report = rating_report_lines(ratings, target)
     out = out_dir or new_output_dir(spark, f"rating-report-{order}")
     write_text_lines(report, "line", out, order=["line_no"], single_file=True)
     return ratings, report
