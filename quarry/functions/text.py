@@ -29,8 +29,8 @@ def regex_captures(text: Column | str, pattern: str, group: int = 1) -> Column:
 
 
 def letter_digit_words(text: Column | str) -> Column:
-    """Maximal runs of Unicode letters and digits, lower-cased, as an array."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit("[\\p{L}\\p{N}]+"), 0)
+    """Maximal runs of Unicode letters and digits, each then lower-cased, as an array."""
+    return F.transform(F.regexp_extract_all(_col(text), F.lit("[\\p{L}\\p{N}]+"), 0), F.lower)
 
 
 def double_text(value: Column | str) -> Column:

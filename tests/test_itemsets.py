@@ -146,3 +146,14 @@ def test_no_cartesian_products(spark, sf001):
     weighted = its.set_weights(baskets.pruned_baskets(spark, sf001))
     plan = its.frequent_itemsets(weighted, 10, 4)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_agrees_with_fp_growth(spark, sf001):
+    from pyspark.ml.fpm import FPGrowth
+
+    bsk = baskets.baskets(spark, sf001)
+    n = bsk.count()
+    model = FPGrowth(itemsCol="items", minSupport=(10 - 0.5) / n, minConfidence=0.0).fit(bsk)
+    fp = {tuple(sorted(r.items)): r.freq for r in model.freqItemsets.collect() if 2 <= len(r.items) <= 4}
+    ours = {tuple(r.items): r.support for r in baskets.frequent_itemsets(spark, sf001).collect()}
+    assert ours == fp
