@@ -31,6 +31,12 @@ def popular_items(pairs: DataFrame, min_count: int, count_name: str = "n_pairs")
     )
 
 
+def filter_popular_items(df: DataFrame, min_count: int) -> DataFrame:
+    """Rows of ``df`` whose item has at least ``min_count`` rows, as (user, item[, rating])."""
+    cols = [c for c in ("user", "item", "rating", "ratings") if c in df.columns]
+    return df.select(*cols).join(popular_items(df, min_count).select("item"), "item", "left_semi").select(*cols)
+
+
 def active_users(pairs: DataFrame, popular: DataFrame, min_count: int, count_name: str = "n_items") -> DataFrame:
     """Non-null users with at least ``min_count`` rows of popular items."""
     return (

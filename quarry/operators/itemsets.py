@@ -135,12 +135,19 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
     return reduce(DataFrame.unionByName, levels)
 
 
+def extend_itemsets(itemsets: DataFrame, k: int) -> DataFrame:
+    """Size k+1 candidate arrays from the size-``k`` rows of (k, items): two sets
+    sharing their first k-1 items, last items ascending. No subset pruning."""
+    cols = _names(k)
+    flat = itemsets.where(F.col("k") == k).select(*[F.col("items")[j].alias(c) for j, c in enumerate(cols)])
+    cand = extension_candidates(flat, k)
+    return cand.select(F.array(*cols, "nxt").alias("items"))
+
+
 def candidate_triples(itemsets: DataFrame) -> DataFrame:
     """Level-3 candidates [a, b, c]: frequent pairs [a, b] and [a, c] with b < c.
     Whether [b, c] is frequent is not checked."""
-    pairs = itemsets.where(F.col("k") == 2).select(F.col("items")[0].alias("i1"), F.col("items")[1].alias("i2"))
-    cand = extension_candidates(pairs, 2)
-    return cand.select(F.array("i1", "i2", "nxt").alias("items"))
+    return extend_itemsets(itemsets, 2)
 
 
 def itemset_counts(itemsets: DataFrame, min_k: int = 2, max_k: int = 4) -> DataFrame:

@@ -30,8 +30,16 @@ def _number(c) -> F.Column:
     return F.when(c.rlike(_DECIMAL), c.cast("double"))
 
 
-def _signed(emotion, value) -> F.Column:
-    return F.when(emotion.isin(NEGATIVE_EMOTIONS), -F.abs(value)).otherwise(value)
+def emotion_polarity(df: DataFrame, negative: list[str] = NEGATIVE_EMOTIONS) -> DataFrame:
+    """(term, score, label) from (term, emotion, score) rows: scores of ``negative``
+    emotions count as -|score|, sums are per term, and a sum < 0 is labelled
+    'negative', anything else 'positive'."""
+    signed = F.when(F.col("emotion").isin(negative), -F.abs(F.col("score"))).otherwise(F.col("score"))
+    return (
+        df.groupBy("term")
+        .agg(F.sum(signed).alias("score"))
+        .withColumn("label", F.when(F.col("score") < 0, "negative").otherwise("positive"))
+    )
 
 
 def emotion_lexicon(lexicon_lines: DataFrame) -> DataFrame:
@@ -43,10 +51,10 @@ def emotion_lexicon(lexicon_lines: DataFrame) -> DataFrame:
         .where(F.col("line").contains("1"))
         .select(f.alias("f"))
         .where(F.size("f") >= 3)
-        .select(F.col("f")[0].alias("term"), F.col("f")[1].alias("emotion"), _number(F.col("f")[2]).alias("flag"))
-        .where(F.col("flag").isNotNull())
+        .select(F.col("f")[0].alias("term"), F.col("f")[1].alias("emotion"), _number(F.col("f")[2]).alias("score"))
+        .where(F.col("score").isNotNull())
     )
-    return rows.groupBy("term").agg(F.sum(_signed(F.col("emotion"), F.col("flag"))).alias("score"))
+    return emotion_polarity(rows).select("term", "score")
 
 
 def hashtag_lexicon(lexicon_lines: DataFrame) -> DataFrame:
@@ -57,10 +65,10 @@ def hashtag_lexicon(lexicon_lines: DataFrame) -> DataFrame:
         _lines(lexicon_lines, "hashtag")
         .select(f.alias("f"))
         .where(F.size("f") >= 3)
-        .select(F.col("f")[0].alias("emotion"), F.col("f")[1].alias("term"), _number(F.col("f")[2]).alias("value"))
-        .where(F.col("value").isNotNull())
+        .select(F.col("f")[0].alias("emotion"), F.col("f")[1].alias("term"), _number(F.col("f")[2]).alias("score"))
+        .where(F.col("score").isNotNull())
     )
-    return rows.groupBy("term").agg(F.sum(_signed(F.col("emotion"), F.col("value"))).alias("score"))
+    return emotion_polarity(rows).select("term", "score")
 
 
 def phrase_lexicon(lexicon_lines: DataFrame) -> DataFrame:

@@ -55,6 +55,9 @@ def centered_ratings(pruned: DataFrame) -> DataFrame:
     )
 
 
+center_ratings = centered_ratings
+
+
 def item_profile(pruned: DataFrame, target: str) -> DataFrame:
     """Raters of ``target`` with their rating and the target's mean rating."""
     t = pruned.where(F.col("item") == F.lit(target))

@@ -65,6 +65,9 @@ def keyword_posts(posts: DataFrame, phrases: list[str]) -> DataFrame:
     return posts.where(keyword_match(F.col("text"), phrases))
 
 
+filter_keywords = keyword_posts
+
+
 def _raw_tokens(posts: DataFrame, keep_all: bool = False):
     one = posts.select("post_id", "text").dropDuplicates(["post_id"])
     tok = one.select("post_id", F.posexplode(F.split(F.lower(F.col("text")), " ", -1)).alias("pos", "token"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import interactions as ix
 from quarry.operators import itemsets as its
 from quarry.session import materialize, new_output_dir
-from quarry.sources.sinks import number_lines, write_text_lines
+from quarry.sources.sinks import number_lines, write_numbered_report
 from quarry.sources.tables import read_interactions
 
 MIN_ITEM_PAIRS = 10
@@ -160,11 +160,17 @@ def rule_report_lines(rules: DataFrame, counts: DataFrame) -> DataFrame:
     return head.unionByName(body)
 
 
+def write_rule_report(rules: DataFrame, counts: DataFrame, path: str) -> DataFrame:
+    """Write the rule report as one text file; returns its (line_no, line) rows."""
+    report = rule_report_lines(rules, counts)
+    write_numbered_report(report, path)
+    return report
+
+
 def _job(spark: SparkSession, data_dir: str, bag: bool, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     rules, counts = _rules(spark, data_dir, bag)
-    report = rule_report_lines(rules, materialize(counts, "itemset_counts"))
     out = out_dir or new_output_dir(spark, "rule-report-bag" if bag else "rule-report")
-    write_text_lines(report, "line", out, order=["line_no"], single_file=True)
+    report = write_rule_report(rules, materialize(counts, "itemset_counts"), out)
     return rules, report
 
 

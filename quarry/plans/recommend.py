@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import interactions as ix
 from quarry.operators import recommend as rc
 from quarry.session import materialize, new_output_dir
-from quarry.sources.sinks import number_lines, write_text_lines
+from quarry.sources.sinks import number_lines, write_numbered_report
 from quarry.sources.tables import read_interactions
 
 TARGET = "B00HOTA1X9"
@@ -114,13 +114,18 @@ def rating_report_lines(ratings: DataFrame, target: str) -> DataFrame:
     return number_lines(lines, [F.col("predicted").desc(), F.col("user").asc()]).select("line_no", "line")
 
 
+def write_rating_report(ratings: DataFrame, target: str, path: str) -> DataFrame:
+    """Write the rating report as one text file; returns its (line_no, line) rows."""
+    report = rating_report_lines(ratings, target)
+    write_numbered_report(report, path)
+    return report
+
+
 def _job(spark: SparkSession, data_dir: str, target: str, k: int, order: str, out_dir: str | None):
     pruned = _pruned(spark, data_dir)
     ratings = materialize(rc.complete_ratings(pruned, target, k, order), "complete_ratings")
-    report = rating_report_lines(ratings, target)
     out = out_dir or new_output_dir(spark, f"rating-report-{order}")
-    write_text_lines(report, "line", out, order=["line_no"], single_file=True)
-    return ratings, report
+    return ratings, write_rating_report(ratings, target, out)
 
 
 def complete_ratings(spark: SparkSession, data_dir: str, target: str = TARGET, out_dir: str | None = None) -> DataFrame:

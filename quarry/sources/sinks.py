@@ -53,3 +53,20 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
 def write_json_lines(df: DataFrame, column: str, path: str) -> None:
     """Write a column of JSON strings as JSON-lines text files."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+
+
+def write_counts(df: DataFrame, path: str, key: str, count: str = "count", single_file: bool = False) -> None:
+    """Write '(key,count)' text lines, one per row; one part file on request."""
+    lines = df.select(F.concat(F.lit("("), F.col(key), F.lit(","), F.col(count).cast("string"), F.lit(")")).alias("line"))
+    write_text_lines(lines, "line", path, single_file=single_file)
+
+
+def write_numbered_report(report: DataFrame, path: str) -> None:
+    """Write (line_no, line) rows as one text file in line order."""
+    write_text_lines(report, "line", path, order=["line_no"], single_file=True)
+
+
+def write_json_records(scored: DataFrame, path: str, columns: tuple[str, ...] = ("Tweet", "ratings", "place")) -> None:
+    """Write each row as one JSON object with the given keys, in that order."""
+    records = scored.select(F.to_json(F.struct(*columns)).alias("json"))
+    write_json_lines(records, "json", path)

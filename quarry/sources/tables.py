@@ -68,3 +68,8 @@ def read_interactions(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
     df = read_table(spark, data_dir, name)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in INTERACTION_SCHEMA.fields])
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ratings CSV (user, item, ratings, timestamp) from any Hadoop path."""
+    return read_interactions_csv(spark, path)

@@ -63,3 +63,9 @@ def read_manifest(spark: SparkSession, manifest_path: str, n: int, prefix: str =
     if not paths:
         return spark.createDataFrame([], "text string")
     return read_lines(spark, paths)
+
+
+def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct comma-separated words of a stop-word text file, kept exactly as written."""
+    lines = read_lines(spark, path)
+    return lines.select(F.explode(F.split(F.col("text"), ",", -1)).alias("word")).where(F.col("word") != "").distinct()
