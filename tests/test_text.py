@@ -89,3 +89,13 @@ def test_count_report_written_as_one_file(spark, sf001, tmp_path):
     lines = {r.line for r in text.count_report_lines(spark, sf001, out_dir=out).collect()}
     parts = glob.glob(out + "/part-*")
     assert len(parts) == 1 and set(open(parts[0]).read().splitlines()) == lines
+
+
+def test_pluggable_tagger(spark):
+    def _upper_tagger_factory():
+        # A made-up tagger for the test: capitalised tokens are proper nouns.
+        return lambda tokens: ["NNP" if t[:1].isupper() else "NN" for t in tokens]
+
+    lines = spark.createDataFrame([(1, "Ada  wrote\tcode"), (2, "")], "line_id long, text string")
+    got = dict(tg.pos_tag_with(lines, _upper_tagger_factory).collect())
+    assert got == {1: "Ada_NNP wrote_NN code_NN", 2: ""}
