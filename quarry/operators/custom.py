@@ -4,10 +4,10 @@
 lets it emit zero or more rows; records travel to Python in Arrow batches.
 ``map_reduce`` follows it with a user reduce function. The reducer must
 accept its own outputs as inputs (a combiner, as in classic MapReduce): it
-first folds the values of each key within every Arrow batch on the map side,
-then the partials are hash-partitioned by key, sorted, and folded in key runs.
-A hot key therefore never gathers more than one partial per map-side batch,
-and no task holds more than one batch plus one running value.
+first folds the values of each key within every map task, then the partials
+are hash-partitioned by key, sorted, and folded in key runs. A hot key
+therefore sends a few partials per input partition, never one per record,
+and the reduce side holds one batch plus one running value.
 """
 
 from __future__ import annotations
@@ -44,15 +44,20 @@ def flat_map_records(df: DataFrame, mapper: Mapper, schema: T.StructType, key_co
     return df.select(key_col, value_col).mapInPandas(run, schema)
 
 
-def _combine(key: str, value: str, reducer: Reducer, schema: T.StructType):
+def _combine(key: str, value: str, reducer: Reducer, schema: T.StructType, max_keys: int):
     names = schema.names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = [(k, reducer(k, list(g))) for k, g in pdf.groupby(key, sort=False)[value]]
-            yield pd.DataFrame.from_records(rows, columns=names)
+            for k, g in pdf.groupby(key, sort=False, dropna=False)[value]:
+                vals = list(g)
+                acc[k] = reducer(k, [acc[k]] + vals) if k in acc else reducer(k, vals)
+            if len(acc) >= max_keys:
+                yield pd.DataFrame.from_records(list(acc.items()), columns=names)
+                acc = {}
+        if acc:
+            yield pd.DataFrame.from_records(list(acc.items()), columns=names)
 
     return run
 
@@ -80,12 +85,17 @@ def _fold_sorted_runs(key: str, value: str, reducer: Reducer, schema: T.StructTy
 
 
 def map_reduce(df: DataFrame, mapper: Mapper, reducer: Reducer, map_schema: T.StructType,
-               key_col: str = "key", value_col: str = "value") -> DataFrame:
+               key_col: str = "key", value_col: str = "value", combine_keys: int = 200_000) -> DataFrame:
     """``flat_map_records`` with ``mapper`` (emitting two-column (key, value)
-    rows of ``map_schema``), then ``reducer(key, values)`` per key."""
+    rows of ``map_schema``), then ``reducer(key, values)`` per key.
+
+    Each map task keeps one running value per key and flushes them whenever
+    ``combine_keys`` keys are held, so a key sends at most a few partials per
+    input partition to the reduce side.
+    """
     mk, mv = map_schema.names
     mapped = flat_map_records(df, mapper, map_schema, key_col, value_col)
-    partial = mapped.mapInPandas(_combine(mk, mv, reducer, map_schema), map_schema)
+    partial = mapped.mapInPandas(_combine(mk, mv, reducer, map_schema, combine_keys), map_schema)
     grouped = partial.repartition(mk).sortWithinPartitions(mk)
     return grouped.mapInPandas(_fold_sorted_runs(mk, mv, reducer, map_schema), map_schema)
 

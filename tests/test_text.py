@@ -48,7 +48,9 @@ def test_map_reduce_is_partitioning_independent(spark):
     df = spark.createDataFrame(rows, "key long, value string")
     one = dict(cu.map_reduce(df.coalesce(1), cu.word_pairs_mapper, cu.sum_reducer, custom.WORD_COUNTS).collect())
     many = dict(cu.map_reduce(df.repartition(13), cu.word_pairs_mapper, cu.sum_reducer, custom.WORD_COUNTS).collect())
-    assert one == many == {"a": 2 * sum(i % 3 for i in range(200)), "b": sum(i % 3 for i in range(200))}
+    tiny = dict(cu.map_reduce(df.repartition(5), cu.word_pairs_mapper, cu.sum_reducer, custom.WORD_COUNTS,
+                              combine_keys=1).collect())
+    assert one == many == tiny == {"a": 2 * sum(i % 3 for i in range(200)), "b": sum(i % 3 for i in range(200))}
 
 
 def test_pos_tag(spark):
