@@ -38,9 +38,12 @@ def _names(k: int) -> list[str]:
     return [f"i{j}" for j in range(1, k + 1)]
 
 
-def set_weights(pruned: DataFrame) -> DataFrame:
-    """(user, item, m=1) from distinct pruned pairs."""
-    return pruned.select("user", "item").distinct().withColumn("m", F.lit(1).cast("long"))
+def set_weights(pruned: DataFrame, distinct: bool = True) -> DataFrame:
+    """(user, item, m=1) from pruned pairs; ``distinct=False`` when they are distinct already."""
+    pairs = pruned.select("user", "item")
+    if distinct:
+        pairs = pairs.distinct()
+    return pairs.withColumn("m", F.lit(1).cast("long"))
 
 
 def bag_prune(rows: DataFrame, min_item: int = 10, min_user: int = 5) -> DataFrame:

@@ -32,12 +32,14 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ix.distinct_pairs(_purchases(spark, data_dir))
+    # Written once: pruning reads the distinct pairs three times, and one
+    # shuffle of the raw rows is cheaper than three.
+    return materialize(ix.distinct_pairs(_purchases(spark, data_dir)), "distinct_pairs")
 
 
 def popular_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items in at least 10 distinct purchase pairs (null-user pairs count)."""
-    return ix.popular_items(_pairs(spark, data_dir), MIN_ITEM_PAIRS, "n_pairs")
+    return ix.popular_items(ix.distinct_pairs(_purchases(spark, data_dir)), MIN_ITEM_PAIRS, "n_pairs")
 
 
 def active_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def itemset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support of each item occurring in a frequent 4-itemset."""
-    weighted = materialize(its.set_weights(pruned_baskets(spark, data_dir)), "weights")
+    weighted = materialize(its.set_weights(pruned_baskets(spark, data_dir), distinct=False), "weights")
     sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE)
     return its.member_item_support(sets, its.item_support(weighted), RULE_SIZE)
 
@@ -124,7 +126,7 @@ def _rules(spark: SparkSession, data_dir: str, bag: bool) -> tuple[DataFrame, Da
     if bag:
         weighted = materialize(_bag_weights(spark, data_dir), "weights")
     else:
-        weighted = materialize(its.set_weights(pruned_baskets(spark, data_dir)), "weights")
+        weighted = materialize(its.set_weights(pruned_baskets(spark, data_dir), distinct=False), "weights")
     n_baskets = weighted.select("user").distinct().count()
     sets = materialize(its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=not bag), "itemsets")
     metrics = its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE)

@@ -36,15 +36,20 @@ def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.popular_items(clean_ratings(spark, data_dir), MIN_ITEM_RATERS, "n_raters")
 
 
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Written once: pruning reads the cleaned ratings three times.
+    return materialize(clean_ratings(spark, data_dir), "clean_ratings")
+
+
 def active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with at least 10 popular items."""
-    clean = clean_ratings(spark, data_dir)
+    clean = _clean(spark, data_dir)
     return ix.active_users(clean, ix.popular_items(clean, MIN_ITEM_RATERS), MIN_USER_ITEMS, "n_items")
 
 
 def pruned_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings of popular items by active users after one pruning pass."""
-    clean = clean_ratings(spark, data_dir)
+    clean = _clean(spark, data_dir)
     return ix.prune_interactions(clean, MIN_ITEM_RATERS, MIN_USER_ITEMS).select("user", "item", "rating")
 
 
