@@ -85,6 +85,21 @@ def extension_candidates(frequent: DataFrame, k: int) -> DataFrame:
     return a.join(b, reduce(lambda x, y: x & y, cond)).select(*cols, F.col(f"b_{cols[-1]}").alias("nxt"))
 
 
+def prune_candidates(candidates: DataFrame, frequent: DataFrame, k: int) -> DataFrame:
+    """Keep candidates all of whose k-subsets are frequent (exact when support
+    cannot grow with size). The subsets dropping the last two items are the
+    two joined sets, so only the others are checked, each with a semi-join on
+    the frequent k-sets."""
+    cols = _names(k)
+    out = candidates
+    for j in range(k - 1):
+        rest = [c for i, c in enumerate(cols) if i != j] + ["nxt"]
+        probe = frequent.select(*[F.col(c).alias(f"s_{n}") for n, c in enumerate(cols)])
+        cond = reduce(lambda a, b: a & b, [F.col(r) == F.col(f"s_{n}") for n, r in enumerate(rest)])
+        out = out.join(probe, cond, "left_semi")
+    return out
+
+
 def _extend(occ: DataFrame, candidates: DataFrame, n_candidates: int, weighted: DataFrame, k: int) -> DataFrame:
     cols = _names(k)
     # Candidates derive from the frequent k-sets only; their counted size decides the broadcast.
@@ -104,10 +119,12 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
                       prune_items: bool = True) -> DataFrame:
     """Itemsets of size 2..``max_k`` (no limit with ``None``) with support >= ``min_support``.
 
-    ``weighted`` is (user, item, m). ``prune_items`` drops single items below
-    ``min_support`` before pairing, which is exact whenever support cannot
-    grow with size (set mode). Returns (k int, items array<string>, support bigint),
-    items ascending in code-point order.
+    ``weighted`` is (user, item, m). ``prune_items`` applies the Apriori
+    property, which is exact whenever support cannot grow with size (set
+    mode): single items below ``min_support`` are dropped before pairing and
+    candidates with an infrequent subset are dropped before counting. Bag mode
+    passes ``False`` and counts every candidate. Returns (k int,
+    items array<string>, support bigint), items ascending in code-point order.
     """
     base = weighted
     if prune_items:
@@ -126,6 +143,8 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
             break
         occ = occ_all.join(freq.select(*_names(k)), _names(k), "left_semi")
         candidates = extension_candidates(freq, k)
+        if prune_items:
+            candidates = prune_candidates(candidates, freq, k)
         n_candidates = candidates.count()
         if n_candidates == 0:
             break
