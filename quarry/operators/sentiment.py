@@ -114,18 +114,19 @@ def lexicon_scores(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame)
 def vote(s1: Column, s2: Column, s3: Column, s4: Column, mode: str = "symmetric") -> Column:
     """-1.0, 0.0 or 1.0 from the four lexicon sums.
 
-    ``symmetric``: the sign of the sum of the four signs. ``reference``: p sums
-    are > 0; n = 4 - p when s2 < 0, else 0; the sign of p - n.
+    ``symmetric``: the sign of the sum of the four signs. ``hashtag``: p sums
+    are > 0; n = 4 - p when s2 < 0, else 0; the sign of p - n, so only the
+    hashtag lexicon can make a post negative.
     """
     sums = [s1, s2, s3, s4]
     if mode == "symmetric":
         total = sum((F.signum(s) for s in sums), F.lit(0.0))
         return F.signum(total).cast("double")
-    if mode == "reference":
+    if mode == "hashtag":
         p = sum((F.when(s > 0, 1).otherwise(0) for s in sums), F.lit(0))
         n = F.when(s2 < 0, F.lit(4) - p).otherwise(F.lit(0))
         return F.signum((p - n).cast("double")).cast("double")
-    raise ValueError(f"mode must be 'symmetric' or 'reference', not {mode!r}")
+    raise ValueError(f"mode must be 'symmetric' or 'hashtag', not {mode!r}")
 
 
 def sentiment_vote(scores: DataFrame, mode: str = "symmetric") -> DataFrame:

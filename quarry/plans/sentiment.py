@@ -99,7 +99,7 @@ def sentiment_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_vote_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote in which only the hashtag lexicon can count negative."""
-    return st.sentiment_vote(lexicon_scores(spark, data_dir), "reference")
+    return st.sentiment_vote(lexicon_scores(spark, data_dir), "hashtag")
 
 
 def place_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, f"stage-{name}")
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

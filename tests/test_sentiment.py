@@ -59,15 +59,15 @@ def test_tokens(spark, lines):
 
 
 @pytest.mark.parametrize(
-    "sums,reference,symmetric",
+    "sums,hashtag,symmetric",
     [
         ((0, 0, 0, 0), 0, 0), ((1, 0, 0, 0), 1, 1), ((-1, 0, -1, -1), 0, -1), ((-1, 1, -1, -1), 1, -1),
         ((1, -1, 0, 0), -1, 0), ((1, -1, 1, 0), 0, 1), ((1, -1, 1, 1), 1, 1),
     ],
 )
-def test_votes(spark, sums, reference, symmetric):
+def test_votes(spark, sums, hashtag, symmetric):
     df = spark.createDataFrame([(1,) + tuple(float(s) for s in sums)], "post_id long, s1 double, s2 double, s3 double, s4 double")
-    assert st.sentiment_vote(df, "reference").first().vote == reference
+    assert st.sentiment_vote(df, "hashtag").first().vote == hashtag
     assert st.sentiment_vote(df, "symmetric").first().vote == symmetric
 
 
