@@ -31,7 +31,7 @@ from quarry.operators.interactions import distinct_pairs, popular_items
 from quarry.session import materialize
 
 # Largest number of candidate extensions that is broadcast to the occurrences.
-MAX_BROADCAST_CANDIDATES = 2_000_000
+MAX_BROADCAST_CANDIDATES = 1_000_000
 
 
 def _names(k: int) -> list[str]:

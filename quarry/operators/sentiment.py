@@ -28,7 +28,7 @@ SKIPPED_PREFIXES = ["t.", "http", "@", "#"]
 LEXICON_ORDER = ["emotion", "hashtag", "phrase", "affect"]
 
 # Bound on the lexicon and stop-word tables for broadcasting.
-MAX_LEXICON_ROWS = 5_000_000
+MAX_LEXICON_ROWS = 1_000_000
 
 
 def filter_posts(posts: DataFrame, lang: str = "en") -> DataFrame:

@@ -18,7 +18,7 @@ RECOMMENDED_CONF = {
 }
 
 # Largest row count a side may have to be broadcast by `broadcast_checked`.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def build_session(master: str | None = None, app_name: str = "quarry", **conf: str) -> SparkSession:
