@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import custom as cu
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 RECORD_WORDS = T.StructType(
     [T.StructField("key", T.LongType()), T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]
@@ -16,7 +16,7 @@ WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "review_lines").select(F.col("line_id").alias("key"), F.col("text").alias("value"))
+    return spread(read_table(spark, data_dir, "review_lines")).select(F.col("line_id").alias("key"), F.col("text").alias("value"))
 
 
 def flat_map_records(spark: SparkSession, data_dir: str) -> DataFrame:

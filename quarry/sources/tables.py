@@ -44,6 +44,21 @@ _CSV_OPTIONS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    A small table stored as one file of one row group is read by a single
+    task, and every per-row step fused into that scan (tokenizing, regex
+    matching, exploding) would run on one core. Large inputs already have more
+    partitions than cores and are returned unchanged.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
