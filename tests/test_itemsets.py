@@ -157,3 +157,26 @@ def test_agrees_with_fp_growth(spark, sf001):
     fp = {tuple(sorted(r.items)): r.freq for r in model.freqItemsets.collect() if 2 <= len(r.items) <= 4}
     ours = {tuple(r.items): r.support for r in baskets.frequent_itemsets(spark, sf001).collect()}
     assert ours == fp
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sets(st.sampled_from(list("abcdefg")), min_size=0, max_size=6), min_size=1, max_size=30),
+       st.integers(min_value=1, max_value=4))
+def test_random_baskets_against_brute_force(spark, basket_list, min_support):
+    rows = [(f"u{i:02d}", x) for i, items in enumerate(basket_list) for x in sorted(items)]
+    if not rows:
+        return
+    weighted = its.set_weights(_rows(spark, rows))
+    got = {tuple(r.items): r.support for r in its.frequent_itemsets(weighted, min_support, None).collect()}
+    expected = {}
+    for k in range(2, 8):
+        for combo in itertools.combinations("abcdefg", k):
+            n = sum(1 for items in basket_list if set(combo) <= items)
+            if n >= min_support:
+                expected[combo] = n
+    assert got == expected
+    assert all(got[s] <= got[s[:-1]] for s in got if len(s) > 2)
