@@ -191,6 +191,11 @@ def rule_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _job(spark, data_dir, False, out_dir)[1]
 
 
+def rule_report_bag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The bag-mode job's report lines (line_no, line), also written as one text file."""
+    return _job(spark, data_dir, True, out_dir)[1]
+
+
 def prune_baskets_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest pair set where every item has 10 shoppers and every shopper 5 items."""
     return ix.prune_to_fixpoint(_pairs(spark, data_dir), MIN_ITEM_PAIRS, MIN_USER_ITEMS)

@@ -180,3 +180,12 @@ def test_random_baskets_against_brute_force(spark, basket_list, min_support):
                 expected[combo] = n
     assert got == expected
     assert all(got[s] <= got[s[:-1]] for s in got if len(s) > 2)
+
+
+def test_bag_rule_report_lines(spark, sf001, tmp_path):
+    report = baskets.rule_report_bag(spark, sf001, out_dir=str(tmp_path / "bag"))
+    lines = [r.line for r in report.orderBy("line_no").collect()]
+    bag = baskets.frequent_itemsets_bag(spark, sf001)
+    counts = dict(bag.groupBy("k").count().collect())
+    assert lines[:3] == [f"Total number of frequent k={k} pairs are {counts.get(k, 0)}" for k in (2, 3, 4)]
+    assert len(lines) == 3 + baskets.association_rules_bag(spark, sf001).count()
