@@ -139,8 +139,6 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
     levels = [_as_itemsets(freq, 2)]
     k = 2
     while max_k is None or k < max_k:
-        if freq.isEmpty():
-            break
         occ = occ_all.join(freq.select(*_names(k)), _names(k), "left_semi")
         candidates = extension_candidates(freq, k)
         if prune_items:

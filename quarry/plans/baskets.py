@@ -155,7 +155,8 @@ def rule_report_lines(rules: DataFrame, counts: DataFrame) -> DataFrame:
         "antecedent",
         "consequent",
     )
-    n_head = counts.count()
+    # One head line per itemset size of ``counts`` (sizes 2..RULE_SIZE).
+    n_head = RULE_SIZE - 1
     body = number_lines(body, ["antecedent", "consequent"]).select(
         (F.col("line_no") + F.lit(n_head)).alias("line_no"), "line"
     )
