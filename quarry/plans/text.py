@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import text as tx
 from quarry.session import materialize, new_output_dir
 from quarry.sources.sinks import write_text_lines
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 from quarry.sources.text import manifest_corpus as _manifest_corpus
 from quarry.sources.text import manifest_paths as _manifest_paths
 
@@ -18,12 +18,12 @@ MORE_THAN = 30
 
 def extract_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word captured after 'i feel' in the crawl lines, one row per match."""
-    return tx.extract_phrases(read_table(spark, data_dir, "crawl_lines"))
+    return tx.extract_phrases(spread(read_table(spark, data_dir, "crawl_lines")))
 
 
 def phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words following 'i feel' over the whole crawl, kept when seen more than 30 times."""
-    return tx.phrase_counts(read_table(spark, data_dir, "crawl_lines"), tx.FEEL_PATTERN, MORE_THAN)
+    return tx.phrase_counts(spread(read_table(spark, data_dir, "crawl_lines")), tx.FEEL_PATTERN, MORE_THAN)
 
 
 def count_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,14 +56,14 @@ def crawl_phrase_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-line counts of lower-cased whitespace-separated tokens of the review lines."""
-    return tx.term_frequencies(read_table(spark, data_dir, "review_lines"))
+    return tx.term_frequencies(spread(read_table(spark, data_dir, "review_lines")))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus-wide count of every lower-cased token of the review lines."""
-    return tx.word_count(read_table(spark, data_dir, "review_lines"))
+    return tx.word_count(spread(read_table(spark, data_dir, "review_lines")))
 
 
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct lower-cased tokens over all crawl lines."""
-    return tx.approx_distinct_tokens(read_table(spark, data_dir, "crawl_lines"))
+    return tx.approx_distinct_tokens(spread(read_table(spark, data_dir, "crawl_lines")))
