@@ -77,3 +77,12 @@ def test_rating_report(spark, sf001, tmp_path):
         assert float(value) == pytest.approx(r.rating, rel=1e-9)
     parts = glob.glob(out + "/part-*")
     assert len(parts) == 1 and open(parts[0]).read().splitlines() == lines
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    pruned = recommend.pruned_ratings(spark, sf001)
+    a = {r.user: (r.rating, r.predicted) for r in rc.complete_ratings(pruned.repartition(3), recommend.TARGET).collect()}
+    b = {r.user: (r.rating, r.predicted) for r in rc.complete_ratings(pruned.repartition(11, "item"), recommend.TARGET).collect()}
+    assert a.keys() == b.keys() and a
+    for u in a:
+        assert a[u][1] == b[u][1] and a[u][0] == pytest.approx(b[u][0], rel=1e-12, abs=1e-12)
