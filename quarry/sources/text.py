@@ -59,12 +59,19 @@ def read_manifest(spark: SparkSession, manifest_path: str, n: int, prefix: str =
         .withColumn("line_no", F.monotonically_increasing_id())
         .withColumnRenamed("value", "path")
     )
-    paths = [prefix + p for p in selected_paths(manifest, n)]
+    paths = [p for p in (prefix + q for q in selected_paths(manifest, n)) if _exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], "text string")
     return read_lines(spark, paths)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; listed files that are missing add nothing to a corpus."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     """Distinct comma-separated words of a stop-word text file, kept exactly as written."""
     lines = read_lines(spark, path)

@@ -101,3 +101,16 @@ def test_pluggable_tagger(spark):
     lines = spark.createDataFrame([(1, "Ada  wrote\tcode"), (2, "")], "line_id long, text string")
     got = dict(tg.pos_tag_with(lines, _upper_tagger_factory).collect())
     assert got == {1: "Ada_NNP wrote_NN code_NN", 2: ""}
+
+
+def test_read_manifest_and_stopwords_from_text_files(spark, tmp_path):
+    from quarry.sources.text import read_manifest, read_stopwords
+
+    (tmp_path / "a.txt").write_text("WARC/1.0\ni feel fine\n")
+    (tmp_path / "b.txt").write_text("b line\n")
+    (tmp_path / "c.txt").write_text("never read\n")
+    (tmp_path / "manifest.txt").write_text("a.txt\nmissing.txt\na.txt\n\nb.txt\nc.txt\n")
+    corpus = read_manifest(spark, str(tmp_path / "manifest.txt"), 5, prefix=str(tmp_path) + "/")
+    assert sorted(r.text for r in corpus.collect()) == ["WARC/1.0", "b line", "i feel fine"]
+    (tmp_path / "stop.txt").write_text("the,of,and\nto,a, in\n")
+    assert {r.word for r in read_stopwords(spark, str(tmp_path / "stop.txt")).collect()} == {"the", "of", "and", "to", "a", " in"}
