@@ -203,7 +203,8 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _exact(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("right"))
-    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    # Merge joins at every size: adaptive execution can split them where one document is in very many pairs.
+    rows = pairs.hint("merge").join(left, "a").hint("merge").join(right, "b").select("a", "b", "left", "right")
     return materialize(rows.mapInArrow(_linked, "a long, b long"), "links")
 
 
