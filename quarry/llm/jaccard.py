@@ -230,42 +230,43 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     frequent = frequent_shingles(rows.select("text"), rows.count())
-    sets = materialize(
-        rows.mapInArrow(
-            _describe(frequent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"
-        ),
-        "sets",
+    described = rows.mapInArrow(
+        _describe(frequent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"
     )
+    sets = materialize(described.withColumn("row", F.monotonically_increasing_id()), "sets")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row"))
     equal = materialize(
-        sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id")), "equal"
+        sets.where("n_shingles > 0")
+        .groupBy("set_a", "set_b")
+        .agg(first.alias("first"))
+        .select("set_a", "set_b", F.col("first.doc_id").alias("id"), F.col("first.row").alias("row")),
+        "equal",
     )
-    first = sets.join(equal.select(F.col("id").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"])
     signed = materialize(
-        first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys", "bits").dropDuplicates(["id", "n", "bits"]),
+        sets.select("row", F.col("n_shingles").alias("n"), "keys", "bits").join(equal.where("id IS NOT NULL"), "row").select("id", "n", "keys", "bits"),
         "signed",
     )
 
-    band = F.floor(F.log("n") / math.log(BAND)).cast("int")
-    above = F.floor(F.log(F.col("n") * 100 / SIMILAR + 1e-6) / math.log(BAND)).cast("int")
-    entries = signed.select("id", "n", F.explode("keys").alias("key"), band.alias("low"), above.alias("high")).select(
-        "id", "n", "key", F.explode(F.sequence("low", "high")).alias("band")
+    low = F.floor(F.log("n") / math.log(BAND))
+    high = F.floor(F.log(F.col("n") * 100 / SIMILAR + 1e-6) / math.log(BAND))
+    entries = signed.select("id", F.explode("keys").alias("key"), F.sequence(low, high).alias("bands")).select(
+        "id", F.explode(F.transform("bands", lambda band: F.xxhash64("key", band))).alias("tile")
     )
-    member = F.xxhash64("id").cast("decimal(20,0)")
-    tiles = materialize(
-        entries.groupBy("key", "band")
-        .agg(F.count("*").alias("rows"), F.sum(member).alias("members"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high")
-        .groupBy("band", "rows", "members", "low", "high")
-        .agg(F.min("key").alias("key"))
-        .select("key", "band", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("blocks")),
-        "tiles",
+    shared = entries.groupBy("tile").agg(F.count("*").alias("rows")).where("rows > 1")
+    met = materialize(entries.hint("merge").join(shared, "tile"), "met")
+    tiles = (
+        met.groupBy("tile", "rows")
+        .agg(F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"), F.min("id").alias("low"), F.max("id").alias("high"))
+        .groupBy("rows", "members", "low", "high")
+        .agg(F.min("tile").alias("tile"))
+        .select("tile", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     placed = materialize(
-        entries.join(tiles, ["key", "band"])
+        met.join(materialize(tiles, "tiles"), "tile")
         .withColumn("block", F.explode(blocks))
-        .select("id", F.xxhash64("key", "band", "block").alias("tile")),
+        .select("id", F.xxhash64("tile", "block").alias("tile")),
         "placed",
     )
 
@@ -276,7 +277,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select("tile", "id", "n", "group", "bits")
             .mapInArrow(_tiles(spanning), "a long, b long")
         )
-        return materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        return materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "pairs")
 
     members = placed.join(signed.select("id", "n", "bits"), "id")
     pairs = candidates(members.withColumn("group", F.col("id")), spanning=True)
@@ -292,7 +293,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     grouped = materialize(placed.join(labels, "id"), "grouped")
     mixed = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_rows = grouped.join(mixed.select("tile"), "tile").join(signed.select("id", "n", "bits"), "id")
-    more = _exact(candidates(open_rows, spanning=False), hashes)
+    more = _exact(candidates(open_rows, spanning=False).join(pairs, ["a", "b"], "left_anti"), hashes)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
