@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import re
 import sys
 
 import pandas as pd
@@ -122,15 +123,4 @@ def sum_reducer(key, values: list) -> int:
 def _split_words(value) -> list[str]:
     if value is None:
         return []
-    text = str(value).lower()
-    out, cur = [], []
-    for ch in text:
-        if ch in " \t\n\r\f":
-            if cur:
-                out.append("".join(cur))
-                cur = []
-        else:
-            cur.append(ch)
-    if cur:
-        out.append("".join(cur))
-    return out
+    return re.findall(r"[^ \t\n\r\f]+", str(value).lower())

@@ -59,7 +59,7 @@ def prune_interactions(pairs: DataFrame, min_item: int, min_user: int) -> DataFr
     )
 
 
-def prune_to_fixpoint(pairs: DataFrame, min_item: int, min_user: int, max_rounds: int = 1000) -> DataFrame:
+def prune_to_fixpoint(pairs: DataFrame, min_item: int, min_user: int) -> DataFrame:
     """The largest subset of ``pairs`` in which every item has ``min_item`` rows and
     every user ``min_user`` rows.
 
@@ -68,16 +68,12 @@ def prune_to_fixpoint(pairs: DataFrame, min_item: int, min_user: int, max_rounds
     removes nothing (only the row count reaches the driver).
     """
     current = materialize(pairs.where(F.col("user").isNotNull() & F.col("item").isNotNull()), "fixpoint")
-    n = current.count()
-    for _ in range(max_rounds):
+    n, before = current.count(), None
+    while n != before:
         items = current.groupBy("item").count().where(F.col("count") >= min_item).select("item")
         users = current.groupBy("user").count().where(F.col("count") >= min_user).select("user")
-        nxt = materialize(current.join(items, "item", "left_semi").join(users, "user", "left_semi"), "fixpoint")
-        m = nxt.count()
-        current = nxt
-        if m == n:
-            break
-        n = m
+        current = materialize(current.join(items, "item", "left_semi").join(users, "user", "left_semi"), "fixpoint")
+        n, before = current.count(), n
     return current.select("user", "item")
 
 

@@ -28,7 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.interactions import distinct_pairs, popular_items
-from quarry.session import materialize
+from quarry.session import broadcast_checked, materialize
+
+# Items of a basket that one task pairs up with all others.
+PART_ITEMS = 2_000
 
 # Largest number of candidate extensions that is broadcast to the occurrences.
 MAX_BROADCAST_CANDIDATES = 1_000_000
@@ -63,10 +66,17 @@ def item_support(weighted: DataFrame) -> DataFrame:
     return weighted.groupBy("item").agg(F.sum("m").cast("long").alias("support"))
 
 
-def _pair_occurrences(weighted: DataFrame) -> DataFrame:
-    a = weighted.select("user", F.col("item").alias("i1"), F.col("m").alias("w1"))
-    b = weighted.select(F.col("user").alias("u2"), F.col("item").alias("i2"), F.col("m").alias("w2"))
-    joined = a.join(b, (F.col("user") == F.col("u2")) & (F.col("i1") < F.col("i2")))
+def _pair_occurrences(weighted: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
+    """Every pair of items in each basket. A basket of many items is cut into parts: one side of
+    the join is dealt out over them and the other copied to each, so its pairs come from several tasks."""
+    large = weighted.groupBy("user").agg(F.ceil(F.count("*") / part_items).cast("int").alias("parts")).where("parts > 1")
+    parted = weighted.join(broadcast_checked(large), "user", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int")
+    a = parted.select("user", part.alias("part"), F.col("item").alias("i1"), F.col("m").alias("w1"))
+    copies = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("p2")
+    b = parted.select(F.col("user").alias("u2"), copies, F.col("item").alias("i2"), F.col("m").alias("w2"))
+    same = (F.col("user") == F.col("u2")) & (F.col("part") == F.col("p2"))
+    joined = a.join(b, same & (F.col("i1") < F.col("i2")))
     return joined.select("user", "i1", "i2", (F.col("w1") * F.col("w2")).alias("w"))
 
 
@@ -143,13 +153,15 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
         candidates = extension_candidates(freq, k)
         if prune_items:
             candidates = prune_candidates(candidates, freq, k)
+        candidates = materialize(candidates, f"candidates_{k + 1}")
         n_candidates = candidates.count()
         if n_candidates == 0:
             break
-        # Occurrences of size k+1 are written once and serve both the count
-        # and the next extension.
-        occ_all = materialize(_extend(occ, candidates, n_candidates, base, k), f"occurrences_{k + 1}")
+        occ_all = _extend(occ, candidates, n_candidates, base, k)
         k += 1
+        if k != max_k:
+            # Written once, they serve both the count and the next extension.
+            occ_all = materialize(occ_all, f"occurrences_{k}")
         freq = materialize(_count(occ_all, k, min_support), f"itemsets_{k}")
         levels.append(_as_itemsets(freq, k))
     return reduce(DataFrame.unionByName, levels)

@@ -30,6 +30,17 @@ def _number(c) -> F.Column:
     return F.when(c.rlike(_DECIMAL), c.cast("double"))
 
 
+def exact(score: F.Column) -> F.Column:
+    """A score as a decimal number, for sums without rounding.
+
+    Raises an error for a score that needs more than 15 decimals or 15 digits before them.
+    """
+    number = score.cast("string").cast("decimal(30,15)")
+    return F.when(score.isNull() | (number.cast("double") == score), number).otherwise(
+        F.raise_error(F.concat(F.lit("score has too many digits: "), score.cast("string"))).cast("decimal(30,15)")
+    )
+
+
 def emotion_polarity(df: DataFrame, negative: list[str] = NEGATIVE_EMOTIONS) -> DataFrame:
     """(term, score, label) from (term, emotion, score) rows: scores of ``negative``
     emotions count as -|score|, sums are per term, and a sum < 0 is labelled
@@ -37,7 +48,7 @@ def emotion_polarity(df: DataFrame, negative: list[str] = NEGATIVE_EMOTIONS) ->
     signed = F.when(F.col("emotion").isin(negative), -F.abs(F.col("score"))).otherwise(F.col("score"))
     return (
         df.groupBy("term")
-        .agg(F.sum(signed).alias("score"))
+        .agg(F.sum(exact(signed)).cast("double").alias("score"))
         .withColumn("label", F.when(F.col("score") < 0, "negative").otherwise("positive"))
     )
 

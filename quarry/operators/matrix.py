@@ -12,8 +12,8 @@ def matrix_to_coo(rows: DataFrame, label: str = "label", row: str = "row", value
     0.0 and -0.0 are omitted, negative values and NaN stay; a null or empty
     array gives no cells. Rows repeated with the same (label, row) count once.
     """
-    one = rows.select(label, row, values).dropDuplicates([label, row])
-    cells = one.select(label, row, F.posexplode(values).alias("col", "value"))
-    return cells.where(F.col("value") != 0).select(
-        label, F.col(row).cast("int").alias("row"), F.col("col").cast("int").alias("col"), F.col("value").cast("double")
-    )
+    numbered = F.transform(values, lambda value, col: F.struct(col.alias("col"), value.cast("double").alias("value")))
+    cells = F.filter(numbered, lambda cell: cell["value"] != 0)
+    # Zeros go before the shuffle that drops repeated rows.
+    one = rows.select(label, row, cells.alias("cells")).dropDuplicates([label, row])
+    return one.select(label, F.col(row).cast("int").alias("row"), F.inline("cells"))

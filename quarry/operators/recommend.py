@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ratings have two decimals at most; sums of their products are exact in this type.
+STARS = "decimal(8,2)"
+
+
 def item_stats(pruned: DataFrame) -> DataFrame:
     """(item, n_raters, total, mean) of a (user, item, rating) table."""
     return pruned.groupBy("item").agg(
@@ -35,23 +39,17 @@ def item_vectors(pruned: DataFrame) -> DataFrame:
     ).select("item", "ratings", "total", "n_raters", (F.col("total") / F.col("n_raters")).alias("mean"))
 
 
-def _scaled(pruned: DataFrame) -> DataFrame:
-    stats = item_stats(pruned)
-    return pruned.join(stats, "item").withColumn(
-        "c", F.col("n_raters") * F.col("rating") - F.col("total")
-    )
-
-
 def centered_ratings(pruned: DataFrame) -> DataFrame:
     """Each rating minus its item's mean, with the item's norm sqrt(sum of centred^2)."""
-    scaled = _scaled(pruned)
-    q = scaled.groupBy("item").agg(F.sum(F.col("c") * F.col("c")).alias("q"))
-    return scaled.join(q, "item").select(
-        "user",
-        "item",
-        "rating",
-        (F.col("c") / F.col("n_raters")).alias("centered"),
-        (F.sqrt("q") / F.col("n_raters")).alias("norm"),
+    n, total = F.col("n_raters"), F.col("total")
+    squares = pruned.groupBy("item").agg(
+        F.count(F.lit(1)).alias("n_raters"),
+        F.sum("rating").alias("total"),
+        F.sum(F.col("rating") * F.col("rating")).alias("squares"),
+    )
+    norms = squares.select("item", n, total, (F.sqrt(n * F.col("squares") - total * total) / F.sqrt(n)).alias("norm"))
+    return pruned.join(norms, "item").select(
+        "user", "item", "rating", ((n * F.col("rating") - total) / n).alias("centered"), "norm"
     )
 
 
@@ -72,20 +70,42 @@ def item_similarity(pruned: DataFrame, target: str) -> DataFrame:
     of its item; the result is 0.0 when the dot product is exactly 0. No rows
     when the target has no ratings.
     """
-    scaled = _scaled(pruned)
-    tgt = scaled.where(F.col("item") == F.lit(target)).select("user", F.col("c").alias("ct"))
-    qt = tgt.agg(F.sum(F.col("ct") * F.col("ct"))).first()[0]
-    if qt is None:
-        return scaled.where(F.lit(False)).select("item", F.lit(0.0).alias("similarity"))
-    joined = scaled.join(tgt, "user", "left")
-    agg = joined.groupBy("item").agg(
-        F.sum(F.col("c") * F.col("c")).alias("q"),
-        F.sum(F.col("c") * F.col("ct")).alias("dot"),
+    star = F.col("rating").cast(STARS)
+    theirs = pruned.where(F.col("item") == F.lit(target)).select("user", star.alias("theirs"))
+    t = theirs.agg(F.count("*").alias("n"), F.sum("theirs").alias("total"), F.sum(F.col("theirs") * F.col("theirs")).alias("squares")).first()
+    if not t["n"]:
+        return pruned.where(F.lit(False)).select("item", F.lit(0.0).alias("similarity"))
+    both = F.col("theirs").isNotNull()
+    sums = (
+        pruned.select("user", "item", star.alias("own"))
+        .join(theirs, "user", "left")
+        .groupBy("item")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("own").alias("total"),
+            F.sum(F.col("own") * F.col("own")).alias("squares"),
+            F.count("theirs").alias("common"),
+            F.sum(F.when(both, F.col("own"))).alias("own_common"),
+            F.sum("theirs").alias("their_common"),
+            F.sum(F.col("own") * F.col("theirs")).alias("products"),
+        )
     )
-    sim = F.when(F.coalesce(F.col("dot"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(
-        F.col("dot") / F.sqrt(F.col("q") * F.lit(float(qt)))
+
+    def whole(count: Column | int) -> Column:
+        return (count if isinstance(count, Column) else F.lit(count)).cast("decimal(18,0)")
+
+    # Both vectors times their numbers of raters, so that every term is exact.
+    n, total, t_n, t_total = whole(F.col("n")), F.col("total"), whole(t["n"]), F.lit(t["total"])
+    dot = (
+        n * t_n * F.col("products")
+        - n * t_total * F.col("own_common")
+        - t_n * total * F.col("their_common")
+        + whole(F.col("common")) * total * t_total
     )
-    return agg.select("item", sim.alias("similarity"))
+    length = F.sqrt((n * (n * F.col("squares") - total * total)).cast("double"))
+    t_length = float(t["n"] * (t["n"] * t["squares"] - t["total"] * t["total"])) ** 0.5
+    sim = F.when(F.coalesce(dot, F.lit(0)) == 0, F.lit(0.0)).otherwise(dot.cast("double") / length / F.lit(t_length))
+    return sums.select("item", sim.alias("similarity"))
 
 
 def raters(pruned: DataFrame, target: str) -> DataFrame:
@@ -102,10 +122,12 @@ def unrated_users(pruned: DataFrame, target: str) -> DataFrame:
 
 
 def _neighbour_order(order: str) -> list[Column]:
+    # Equal similarities can differ in their last digits; rounded, they tie and the item decides.
+    level = F.round("similarity", 12)
     if order == "most":
-        return [F.col("similarity").desc(), F.col("item").asc()]
+        return [level.desc(), F.col("item").asc()]
     if order == "least":
-        return [F.col("similarity").asc(), F.col("item").asc()]
+        return [level.asc(), F.col("item").asc()]
     raise ValueError(f"order must be 'most' or 'least', not {order!r}")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import double_text, letter_digit_words
+from quarry.operators.lexicons import exact
 from quarry.session import broadcast_checked
 
 # Prefixes of tokens that never score: links, mentions and hashtags.
@@ -44,20 +45,10 @@ def phrase_words(phrase: str) -> list[str]:
 def keyword_match(text: Column, phrases: list[str]) -> Column:
     """True when the words of ``text`` include every word of at least one phrase."""
     words = letter_digit_words(text)
-    conds = []
-    for phrase in phrases:
-        ws = phrase_words(phrase)
-        if ws:
-            c = F.lit(True)
-            for w in ws:
-                c = c & F.array_contains(words, F.lit(w))
-            conds.append(c)
-    if not conds:
-        return F.lit(False)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    found = F.lit(False)
+    for wanted in filter(None, map(phrase_words, phrases)):
+        found = found | (F.size(F.array_except(F.array(*map(F.lit, wanted)), words)) == 0)
+    return found
 
 
 def keyword_posts(posts: DataFrame, phrases: list[str]) -> DataFrame:
@@ -95,7 +86,8 @@ def lexicon_scores(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame)
 
     Stop words and lexicon terms are attached with broadcast left joins, so
     every post keeps at least one row and the per-post sums reuse the
-    partitioning of the deduplication shuffle.
+    partitioning of the deduplication shuffle. Sums are exact, so scores that
+    cancel out give 0.0 whatever their order.
     """
     one, tok = _raw_tokens(posts, keep_all=True)
     stops = broadcast_checked(stopwords.select(F.col("word").alias("stop")), MAX_LEXICON_ROWS)
@@ -105,7 +97,7 @@ def lexicon_scores(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame)
     hits = tok.join(lex, scoring == F.col("term"), "left")
     return hits.groupBy("post_id").agg(
         *[
-            F.coalesce(F.sum(F.when(F.col("lexicon") == n, F.col("score"))), F.lit(0.0)).alias(f"s{i}")
+            F.coalesce(F.sum(F.when(F.col("lexicon") == n, exact(F.col("score")))).cast("double"), F.lit(0.0)).alias(f"s{i}")
             for i, n in enumerate(LEXICON_ORDER, 1)
         ]
     )

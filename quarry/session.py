@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
 # Largest row count a side may have to be broadcast by `broadcast_checked`.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Intermediate tables written by this process and not yet deleted.
+_stages: list[str] = []
+
 
 def build_session(master: str | None = None, app_name: str = "quarry", **conf: str) -> SparkSession:
     """Create (or get) a session with the recommended settings plus ``conf``."""
@@ -41,12 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-        # A single-machine session without a setting gets a private folder of its own.
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="quarry-")
+        # The warehouse is the other folder that all executors share.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
@@ -66,9 +65,20 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, f"stage-{name}")
     df.write.mode("overwrite").parquet(path)
+    _stages.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_stages(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process.
+
+    Call it once the results of the jobs so far have been written or collected.
+    """
+    while _stages:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stages.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
 

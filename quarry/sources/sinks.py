@@ -39,15 +39,14 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
 
     With ``order`` the lines are written in that order. ``single_file`` makes
     one part file, as report readers expect; the final write is then a
-    single task that only streams already computed lines.
+    single task, which sorts the finished lines itself.
     """
     out = df.select(F.col(column).alias("value"), *(order or []))
-    if order:
-        out = out.orderBy(*order)
-    out = out.select("value")
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+        out = out.repartition(1)
+    if order:
+        out = out.sortWithinPartitions(*order) if single_file else out.orderBy(*order)
+    out.select("value").write.mode("overwrite").text(path)
 
 
 def write_json_lines(df: DataFrame, column: str, path: str) -> None:
