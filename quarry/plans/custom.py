@@ -14,6 +14,15 @@ RECORD_WORDS = T.StructType(
 )
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
+WORD_PROFILES = T.StructType(
+    [
+        T.StructField("word", T.StringType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("mean_count", T.DoubleType()),
+        T.StructField("max_count", T.LongType()),
+    ]
+)
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "review_lines")).select(F.col("line_id").alias("key"), F.col("text").alias("value"))
@@ -26,4 +35,9 @@ def flat_map_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_reduce_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count as a user map function and a user sum reduce function."""
-    return cu.map_reduce(_records(spark, data_dir), cu.word_pairs_mapper, cu.sum_reducer, WORD_COUNTS)
+    return cu.map_reduce(_records(spark, data_dir), cu.word_pairs_mapper, cu.SUM, WORD_COUNTS)
+
+
+def map_reduce_word_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many lines each word stands, and its mean and highest count in them."""
+    return cu.map_reduce(_records(spark, data_dir), cu.word_pairs_mapper, cu.PROFILE, WORD_PROFILES)

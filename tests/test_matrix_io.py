@@ -2,7 +2,7 @@
 
 import math
 
-from quarry.operators.matrix import matrix_to_coo
+from quarry.operators.matrix import gram_matrix, matrix_to_coo
 from quarry.plans import io
 from quarry.sources.tables import INTERACTION_SCHEMA, read_interactions_csv, write_interactions_csv
 
@@ -16,6 +16,16 @@ def test_matrix_cells(spark):
                           ("m2", 0, 2, -1.5), ("m3", 0, 2, 4.0), ("m3", 0, 3, 5.0), ("m3", 0, 4, 6.0)])
 
 
+def test_matrix_times_its_transpose(spark):
+    nan = float("nan")
+    rows = [("a", 0, [1.0, 2.0]), ("a", 0, [1.0, 2.0]), ("a", 1, [2.0, -1.0, 0.0]), ("b", 0, [nan, 0.0, 3.0]), ("b", 1, [-0.0, None, 1.0]),
+            ("c", 0, None), ("c", 1, [])]
+    df = spark.createDataFrame(rows, "label string, row int, values array<double>")
+    got = sorted((r.label, r.row, r.col, "NaN" if math.isnan(r.value) else r.value) for r in gram_matrix(df).collect())
+    assert got == [("a", 0, 0, 5.0), ("a", 0, 1, 0.0), ("a", 1, 0, 0.0), ("a", 1, 1, 5.0),
+                   ("b", 0, 0, "NaN"), ("b", 0, 2, "NaN"), ("b", 2, 0, "NaN"), ("b", 2, 2, 10.0)]
+
+
 def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
     # Made-up rows with nulls, an empty timestamp, trailing spaces, quotes and commas.
     rows = [("A1", "B0X ", 5.0, ""), ("A1", "B0X ", 5.0, ""), (None, "B0Y", None, None), ("A,2", 'B"Q', 0.1, "17"),
