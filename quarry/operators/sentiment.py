@@ -18,9 +18,9 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import double_text, letter_digit_words
+from quarry.functions.text import double_text, letter_digit_words, regex_captures
 from quarry.operators.lexicons import exact
-from quarry.session import broadcast_checked
+from quarry.session import broadcast_checked, materialize
 
 # Prefixes of tokens that never score: links, mentions and hashtags.
 SKIPPED_PREFIXES = ["t.", "http", "@", "#"]
@@ -158,3 +158,31 @@ def score_posts(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame, mod
 def json_records(scored: DataFrame) -> DataFrame:
     """Each (Tweet, ratings, place) row as one JSON object string."""
     return scored.select(F.to_json(F.struct("Tweet", "ratings", "place")).alias("json"))
+
+
+def first_deliveries(posts: DataFrame) -> DataFrame:
+    """Each post once, with text and created_at of the row that was received first."""
+    row = F.struct("received_at", "text", "created_at")
+    return posts.groupBy("post_id").agg(F.min(row).alias("row")).select("post_id", "row.*")
+
+
+def hashtag_sentiment(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame, lang: str = "en") -> DataFrame:
+    """(hashtag, posts, positive, negative, mean_score) of every hashtag in original posts.
+
+    Hashtags are runs of letters, digits and underscores after '#', in lower case.
+    A post counts once for each of its hashtags, however often it was delivered.
+    """
+    one = first_deliveries(filter_posts(posts, lang))
+    tagged = materialize(
+        one.withColumn("hashtags", F.array_distinct(regex_captures(F.lower("text"), r"#([\p{L}\p{N}_]+)"))).where("size(hashtags) > 0"),
+        "tagged-posts",
+    )
+    votes = sentiment_vote(lexicon_scores(tagged, lexicons, stopwords))
+    positive, negative = (F.count_if(F.col("vote") == sign) for sign in (1, -1))
+    return (
+        tagged.join(votes, "post_id")
+        .select(F.explode("hashtags").alias("hashtag"), "vote")
+        .groupBy("hashtag")
+        .agg(F.count("*").alias("posts"), positive.alias("positive"), negative.alias("negative"))
+        .withColumn("mean_score", (F.col("positive") - F.col("negative")) / F.col("posts"))
+    )

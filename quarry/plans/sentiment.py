@@ -129,3 +129,8 @@ def post_json_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 def vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of published records per vote value."""
     return _scored(spark, data_dir).groupBy("ratings").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts use each hashtag and how positive or negative they are."""
+    return st.hashtag_sentiment(read_posts(spark, data_dir), *lexicons_and_stopwords(spark, data_dir))

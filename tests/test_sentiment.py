@@ -108,3 +108,11 @@ def test_post_json_records_match_scores(spark, sf001, tmp_path):
     assert recs == scored and recs
     written = spark.read.text(str(tmp_path / "j")).count()
     assert written == len(recs)
+
+
+def test_hashtag_sentiment(spark, lines):
+    rows = [(1, "th re #Fun #fun ##x_1", "en", None, 0), (1, "er an #late", "en", None, 9), (2, "er an #FUN!", "en", None, 1),
+            (3, "th re #fun", "fr", None, 1), (4, "# nothing", "en", None, 1), (5, "#é2#b", "en", None, 1)]
+    got = st.hashtag_sentiment(_posts(spark, rows), lx.lexicon_table(lines), lx.stopword_set(lines))
+    assert sorted(map(tuple, got.collect())) == [
+        ("b", 1, 0, 0, 0.0), ("fun", 2, 1, 1, 0.0), ("x_1", 1, 1, 0, 1.0), ("é2", 1, 0, 0, 0.0)]
