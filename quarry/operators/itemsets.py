@@ -24,10 +24,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.interactions import distinct_pairs, popular_items
+from quarry.operators.interactions import popular_items
 from quarry.session import broadcast_checked, materialize
 
 # Items of a basket that one task pairs up with all others.
@@ -234,6 +234,29 @@ def association_rules(metrics: DataFrame, min_confidence: float = 0.05, min_inte
     return metrics.where((F.col("confidence") > min_confidence) & (F.col("interest") > min_interest))
 
 
-def set_mode_pairs(rows: DataFrame) -> DataFrame:
-    """Distinct (user, item) pairs of raw rows, the set-mode input of pruning."""
-    return distinct_pairs(rows)
+def recommend_items(baskets: DataFrame, rules: DataFrame, support: DataFrame, antecedent_size: int = 3) -> DataFrame:
+    """(user, item, rank, rules, confidence, interest): what the rules suggest to each shopper.
+
+    ``baskets`` has distinct (user, item) pairs. A rule suggests its consequent to
+    shoppers who have its whole antecedent but not the consequent. ``rules`` counts the
+    rules that suggest an item, ``confidence`` and ``interest`` are their highest, and
+    ``rank`` orders a shopper's items by confidence, then item.
+
+    Each rule first meets the shoppers of its rarest antecedent item; the other items
+    are then looked up one after another, so baskets are never gathered.
+    """
+    rules = materialize(rules.select(F.monotonically_increasing_id().alias("rule"), "*"), "numbered-rules")
+    items = rules.select("rule", F.explode("antecedent").alias("item")).join(support, "item")
+    ordered = items.groupBy("rule").agg(F.array_sort(F.collect_list(F.struct("support", "item"))).alias("by_support"))
+    pending = rules.join(ordered, "rule").select(
+        "consequent", "confidence", "interest", F.col("by_support.item").alias("items"), F.col("by_support.item")[0].alias("item")
+    )
+    found = baskets.select("user", "item").join(pending, "item")
+    for at in range(1, antecedent_size):
+        found = found.withColumn("item", F.col("items")[at]).join(baskets.select("user", "item"), ["user", "item"], "left_semi")
+    lacking = found.withColumn("item", F.col("consequent")).join(baskets.select("user", "item"), ["user", "item"], "left_anti")
+    best = lacking.groupBy("user", "item").agg(
+        F.count("*").alias("rules"), F.max("confidence").alias("confidence"), F.max("interest").alias("interest")
+    )
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("confidence"), "item"))
+    return best.select("user", "item", rank.alias("rank"), "rules", "confidence", "interest")

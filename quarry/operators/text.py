@@ -7,15 +7,23 @@ word is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import lower_tokens, regex_captures
+from quarry.session import materialize
 
 # Words following "i feel": one space between the words, then a run of
 # lower-case ASCII letters and the characters ' , . ? ! #.
 FEEL_PATTERN = "i feel ([a-z',.?!#]+)"
 
+# First line of a page record in a crawl file, and the header that names its address.
+RECORD_START = "WARC/1.0"
+ADDRESS_HEADER = "WARC-Target-URI: "
+
+# Lines of one file that are put in order together.
+BLOCK_LINES = 100_000
+
 
 def extract_phrases(lines: DataFrame, pattern: str = FEEL_PATTERN, group: int = 1,
                     keys: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -38,6 +46,44 @@ def phrase_counts(lines: DataFrame, pattern: str = FEEL_PATTERN, more_than: int
     )
 
 
+def site_phrases(lines: DataFrame, pattern: str = FEEL_PATTERN, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """(site, phrase, count, pages): captures of ``pattern`` by the web site of their page record.
+
+    ``lines`` has path, line_no and text. A record lasts from its start line to the
+    next one; its site is the host in its first address header, in lower case. Lines
+    outside records and records without a site are left out. ``pages`` counts records.
+
+    Only start lines, addresses and lines with a match are shuffled. Long files are
+    handled in blocks of lines, and each block is told where the record open at its
+    beginning started.
+    """
+    text = F.col("text")
+    marks = materialize(
+        lines.select(
+            "path",
+            "line_no",
+            F.floor(F.col("line_no") / block_lines).alias("block"),
+            F.when(text == RECORD_START, F.col("line_no")).alias("start"),
+            F.when(text.startswith(ADDRESS_HEADER), text).alias("address"),
+            regex_captures(F.lower(text), pattern).alias("phrases"),
+        ).where("start IS NOT NULL OR address IS NOT NULL OR size(phrases) > 0"),
+        "page-lines",
+    )
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = marks.groupBy("path", "block").agg(F.max("start").alias("last")).select("path", "block", F.max("last").over(before).alias("open"))
+    so_far = Window.partitionBy("path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (
+        marks.withColumn("start", F.max("start").over(so_far))
+        .join(opened, ["path", "block"])
+        .select("path", F.coalesce("start", "open").alias("record"), "line_no", "address", "phrases")
+        .where("record IS NOT NULL")
+    )
+    site = F.lower(F.regexp_extract(F.min_by("address", "line_no"), "(?s)^.*?://([^/:?#]*)", 1))
+    sites = placed.where("address IS NOT NULL").groupBy("path", "record").agg(site.alias("site")).where("site <> ''")
+    found = placed.select("path", "record", F.explode("phrases").alias("phrase")).groupBy("path", "record", "phrase").agg(F.count("*").alias("n"))
+    return found.join(sites, ["path", "record"]).groupBy("site", "phrase").agg(F.sum("n").alias("count"), F.count("*").alias("pages"))
+
+
 def count_lines(counts: DataFrame, key: str, count: str = "count") -> DataFrame:
     """'(key,count)' text lines, the key written unchanged."""
     return counts.select(

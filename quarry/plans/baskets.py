@@ -122,11 +122,13 @@ def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rule_metrics(its.set_weights(pruned_baskets(spark, data_dir)), True)
 
 
-def _rules(spark: SparkSession, data_dir: str, bag: bool) -> tuple[DataFrame, DataFrame]:
+def _weights(spark: SparkSession, data_dir: str, bag: bool) -> DataFrame:
     if bag:
-        weighted = materialize(_bag_weights(spark, data_dir), "weights")
-    else:
-        weighted = materialize(its.set_weights(pruned_baskets(spark, data_dir), distinct=False), "weights")
+        return materialize(_bag_weights(spark, data_dir), "weights")
+    return materialize(its.set_weights(pruned_baskets(spark, data_dir), distinct=False), "weights")
+
+
+def _rules(weighted: DataFrame, bag: bool) -> tuple[DataFrame, DataFrame]:
     n_baskets = weighted.select("user").distinct().count()
     sets = materialize(its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=not bag), "itemsets")
     metrics = its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE)
@@ -171,7 +173,7 @@ def write_rule_report(rules: DataFrame, counts: DataFrame, path: str) -> DataFra
 
 
 def _job(spark: SparkSession, data_dir: str, bag: bool, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    rules, counts = _rules(spark, data_dir, bag)
+    rules, counts = _rules(_weights(spark, data_dir, bag), bag)
     out = out_dir or new_output_dir(spark, "rule-report-bag" if bag else "rule-report")
     report = write_rule_report(rules, materialize(counts, "itemset_counts"), out)
     return rules, report
@@ -197,6 +199,13 @@ def rule_report_bag(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _job(spark, data_dir, True, out_dir)[1]
 
 
+def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that the set-mode rules suggest to each shopper who lacks them."""
+    weighted = _weights(spark, data_dir, bag=False)
+    rules, _ = _rules(weighted, bag=False)
+    return its.recommend_items(weighted, rules, its.item_support(weighted))
+
+
 def prune_baskets_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest pair set where every item has 10 shoppers and every shopper 5 items."""
     return ix.prune_to_fixpoint(_pairs(spark, data_dir), MIN_ITEM_PAIRS, MIN_USER_ITEMS)

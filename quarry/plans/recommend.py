@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import forecast as fc
 from quarry.operators import interactions as ix
 from quarry.operators import recommend as rc
 from quarry.session import materialize, new_output_dir
@@ -24,6 +25,8 @@ MIN_ITEM_RATERS = 25
 MIN_USER_ITEMS = 10
 NEIGHBOURS = 50
 LEAST_NEIGHBOURS = 51
+# Forecasts learn from ratings before this time (2024-01-01 UTC, in milliseconds).
+FORECAST_FROM = 1_704_067_200_000
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +150,9 @@ def complete_ratings_reference(spark: SparkSession, data_dir: str, target: str =
 def rating_report(spark: SparkSession, data_dir: str, target: str = TARGET, out_dir: str | None = None) -> DataFrame:
     """The report lines (line_no, line) of the whole job, also written as one text file."""
     return _job(spark, data_dir, target, NEIGHBOURS, "most", out_dir)[1]
+
+
+def rating_forecast(spark: SparkSession, data_dir: str, start: int = FORECAST_FROM) -> DataFrame:
+    """Every rating from ``start`` on beside what the ratings before it predict."""
+    ratings = materialize(fc.latest_ratings(read_interactions(spark, data_dir, "ratings")), "latest-ratings")
+    return fc.forecast_ratings(ratings.where(F.col("time") < start), ratings.where(F.col("time") >= start))

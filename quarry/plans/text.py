@@ -26,6 +26,11 @@ def phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.phrase_counts(spread(read_table(spark, data_dir, "crawl_lines")), tx.FEEL_PATTERN, MORE_THAN)
 
 
+def crawl_site_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words following 'i feel' by web site, over all page records of the crawl."""
+    return tx.site_phrases(spread(read_table(spark, data_dir, "crawl_lines")))
+
+
 def count_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """phrase_counts as '(phrase,count)' lines, also written as one text file."""
     lines = materialize(tx.count_lines(phrase_counts(spark, data_dir), "phrase"), "count_lines")

@@ -189,3 +189,22 @@ def test_bag_rule_report_lines(spark, sf001, tmp_path):
     counts = dict(bag.groupBy("k").count().collect())
     assert lines[:3] == [f"Total number of frequent k={k} pairs are {counts.get(k, 0)}" for k in (2, 3, 4)]
     assert len(lines) == 3 + baskets.association_rules_bag(spark, sf001).count()
+
+
+def test_recommended_items(spark):
+    pairs = [("1", x) for x in "abc"] + [("2", x) for x in "abcd"] + [("3", x) for x in "ab"] + [("4", x) for x in "abce"]
+    weighted = its.set_weights(_rows(spark, pairs))
+    rules = [(["a", "b", "c"], "d", 0.5, 0.1), (["a", "b", "c"], "e", 0.5, 0.2), (["b", "c", "e"], "d", 0.9, 0.05)]
+    df = spark.createDataFrame(rules, "antecedent array<string>, consequent string, confidence double, interest double")
+    got = sorted(map(tuple, its.recommend_items(weighted, df, its.item_support(weighted)).collect()))
+    assert got == [("1", "d", 1, 1, 0.5, 0.1), ("1", "e", 2, 1, 0.5, 0.2), ("2", "e", 1, 1, 0.5, 0.2), ("4", "d", 1, 2, 0.9, 0.1)]
+
+
+def test_recommendations_equal_a_search_of_every_basket(spark, sf001):
+    held = {r.user: set(r["items"]) for r in baskets.baskets(spark, sf001).collect()}
+    rules = baskets.association_rules(spark, sf001).collect()
+    expected = Counter()
+    for user, items in held.items():
+        expected.update((user, r.consequent) for r in rules if items.issuperset(r.antecedent) and r.consequent not in items)
+    got = {(r.user, r.item): r.rules for r in baskets.basket_recommendations(spark, sf001).collect()}
+    assert got and got == expected

@@ -86,3 +86,35 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert a.keys() == b.keys() and a
     for u in a:
         assert a[u][1] == b[u][1] and a[u][0] == pytest.approx(b[u][0], rel=1e-12, abs=1e-12)
+
+
+def test_latest_ratings(spark):
+    from quarry.operators.forecast import latest_ratings
+
+    rows = [("u", "a", 1.0, "1700000000"), ("u", "a", 2.0, "1700000001000"), ("u", "a", 3.0, "1700000001"), ("u", "b", 5.0, ""),
+            ("u", "b", 5.0, None), ("u", "b", None, "1700000000"), ("u", "b", 4.0, "17000000001"), ("v", "b", 4.0, "1700000000")]
+    df = spark.createDataFrame(rows, "user string, item string, ratings double, timestamp string")
+    assert sorted(map(tuple, latest_ratings(df).collect())) == [
+        ("u", "a", 3.0, 1700000001000), ("v", "b", 4.0, 1700000000000)]
+
+
+def test_forecast_beats_the_mean_of_the_item(spark, sf001):
+    from quarry.operators.forecast import latest_ratings
+    from quarry.plans import recommend
+    from quarry.sources.tables import read_interactions
+
+    got = recommend.rating_forecast(spark, sf001).toPandas().set_index(["user", "item"])
+    ratings = latest_ratings(read_interactions(spark, sf001, "ratings")).toPandas()
+    past = ratings[ratings.time < recommend.FORECAST_FROM]
+    future = ratings[ratings.time >= recommend.FORECAST_FROM].set_index(["user", "item"])
+    assert len(got) == len(future) and (got.actual.sort_index() == future.rating.sort_index()).all()
+    assert got.predicted.notna().all()
+    means = got.index.get_level_values("item").map(past.groupby("item").rating.mean()).fillna(past.rating.mean())
+    assert ((got.predicted - got.actual) ** 2).mean() ** 0.5 <= 0.96 * ((means - got.actual) ** 2).mean() ** 0.5
+
+
+def test_forecast_without_a_past(spark):
+    from quarry.operators.forecast import forecast_ratings
+
+    rows = spark.createDataFrame([("u", "a", 4.0)], "user string, item string, rating double")
+    assert [tuple(r) for r in forecast_ratings(rows.limit(0), rows).collect()] == [("u", "a", 4.0, 0.0)]

@@ -30,7 +30,7 @@ def test_word_count(spark):
     df = spark.createDataFrame([(1, "The cat saw the dog"), (2, "Dog, dog\tDOG"), (3, "")], "line_id long, text string")
     assert dict(tx.word_count(df).collect()) == {"dog": 3, "the": 2, "cat": 1, "saw": 1, "dog,": 1}
     mr = cu.map_reduce(df.select(F.col("line_id").alias("key"), F.col("text").alias("value")),
-                       cu.word_pairs_mapper, cu.sum_reducer, custom.WORD_COUNTS)
+                       cu.word_pairs_mapper, cu.SUM, custom.WORD_COUNTS)
     assert dict(mr.collect()) == {"dog": 3, "the": 2, "cat": 1, "saw": 1, "dog,": 1}
 
 
@@ -46,9 +46,9 @@ def test_map_reduce_equals_word_count(spark, sf001):
 def test_map_reduce_is_partitioning_independent(spark):
     rows = [(i, "a b a " * (i % 3)) for i in range(200)]
     df = spark.createDataFrame(rows, "key long, value string")
-    one = dict(cu.map_reduce(df.coalesce(1), cu.word_pairs_mapper, cu.sum_reducer, custom.WORD_COUNTS).collect())
-    many = dict(cu.map_reduce(df.repartition(13), cu.word_pairs_mapper, cu.sum_reducer, custom.WORD_COUNTS).collect())
-    tiny = dict(cu.map_reduce(df.repartition(5), cu.word_pairs_mapper, cu.sum_reducer, custom.WORD_COUNTS,
+    one = dict(cu.map_reduce(df.coalesce(1), cu.word_pairs_mapper, cu.SUM, custom.WORD_COUNTS).collect())
+    many = dict(cu.map_reduce(df.repartition(13), cu.word_pairs_mapper, cu.SUM, custom.WORD_COUNTS).collect())
+    tiny = dict(cu.map_reduce(df.repartition(5), cu.word_pairs_mapper, cu.SUM, custom.WORD_COUNTS,
                               combine_keys=1).collect())
     assert one == many == tiny == {"a": 2 * sum(i % 3 for i in range(200)), "b": sum(i % 3 for i in range(200))}
 
@@ -93,14 +93,34 @@ def test_count_report_written_as_one_file(spark, sf001, tmp_path):
     assert len(parts) == 1 and set(open(parts[0]).read().splitlines()) == lines
 
 
+def test_reducer_with_a_result_of_its_own_type(spark):
+    df = spark.createDataFrame([(1, "a b a"), (2, "A"), (3, ""), (4, None)], "key long, value string")
+    for rows in (df.coalesce(1), df.repartition(4)):
+        got = cu.map_reduce(rows, cu.word_pairs_mapper, cu.PROFILE, custom.WORD_PROFILES, combine_keys=1)
+        assert sorted(map(tuple, got.collect())) == [("a", 2, 1.5, 2), ("b", 1, 1.0, 1)]
+
+
 def test_pluggable_tagger(spark):
-    def _upper_tagger_factory():
-        # A made-up tagger for the test: capitalised tokens are proper nouns.
-        return lambda tokens: ["NNP" if t[:1].isupper() else "NN" for t in tokens]
+    def shout():
+        return str.upper
+
+    lines = spark.createDataFrame([(1, "Ada  wrote"), (2, ""), (3, None)], "line_id long, text string")
+    assert dict(tg.pos_tag_with(lines, shout).collect()) == {1: "ADA  WROTE", 2: "", 3: ""}
+
 
-    lines = spark.createDataFrame([(1, "Ada  wrote\tcode"), (2, "")], "line_id long, text string")
-    got = dict(tg.pos_tag_with(lines, _upper_tagger_factory).collect())
-    assert got == {1: "Ada_NNP wrote_NN code_NN", 2: ""}
+def test_tagger_that_looks_at_the_word_before(spark):
+    tags = spark.createDataFrame([("the", "DT"), ("can", "MD"), ("run", "VB")], "word string, tag string")
+    lines = spark.createDataFrame([(1, "The run"), (2, "can\tfish run."), (3, "run run")], "line_id long, text string")
+    got = dict(tg.pos_tag_with(lines, tg.context_tagger(tags)).collect())
+    assert got == {1: "The_DT run_NN", 2: "can_MD fish_VB run._NN", 3: "run_VB run_VB"}
+
+
+def test_opinion_pairs(spark):
+    tags = spark.createDataFrame([("good", "JJ"), ("dogs", "NNS"), ("the", "DT")], "word string, tag string")
+    rows = [(1, "Good Dog, good dog!! good"), (2, "good dog"), (3, "good ..."), (4, "the dog"), (5, "good dogs"), (6, ""), (7, None)]
+    lines = spark.createDataFrame(rows, "line_id long, text string")
+    got = sorted(map(tuple, tg.opinion_pairs(lines, tags).collect()))
+    assert got == [("dog", "good", 3, 2), ("dogs", "good", 1, 1)]
 
 
 def test_read_manifest_and_stopwords_from_text_files(spark, tmp_path):
@@ -114,3 +134,18 @@ def test_read_manifest_and_stopwords_from_text_files(spark, tmp_path):
     assert sorted(r.text for r in corpus.collect()) == ["WARC/1.0", "b line", "i feel fine"]
     (tmp_path / "stop.txt").write_text("the,of,and\nto,a, in\n")
     assert {r.word for r in read_stopwords(spark, str(tmp_path / "stop.txt")).collect()} == {"the", "of", "and", "to", "a", " in"}
+
+
+def test_site_phrases_follow_page_records(spark):
+    # Made-up crawl files: lines before the first record, a record without a site, a second address.
+    files = {
+        "a": ["i feel lost", "WARC/1.0", "WARC-Target-URI: http://One.example:80/x", "i feel fine", "I FEEL fine i feel sad",
+              "WARC-Target-URI: http://two.example/", "WARC/1.0", "i feel unseen", "WARC/1.0", "i feel fine",
+              "WARC-Target-URI: https://one.example?q"],
+        "b": ["WARC/1.0", "WARC-Target-URI: nowhere", "i feel unseen", "WARC/1.0", "WARC-Target-URI: http://two.example#i feel sad", ""],
+    }
+    rows = [(path, n, text) for path, lines in files.items() for n, text in enumerate(lines, 1)]
+    df = spark.createDataFrame(rows, "path string, line_no int, text string")
+    for block in (1, 3, 1000):
+        assert sorted(map(tuple, tx.site_phrases(df, block_lines=block).collect())) == [
+            ("one.example", "fine", 3, 2), ("one.example", "sad", 1, 1), ("two.example", "sad", 1, 1)]
