@@ -295,7 +295,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_rows = grouped.join(mixed.select("tile"), "tile").join(signed.select("id", "n", "bits"), "id")
     more = _exact(candidates(open_rows, spanning=False).join(pairs, ["a", "b"], "left_anti"), hashes)
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = connected_components(more.union(groups.select("id", "component")))
 
     found = materialize(
         equal.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")), "groups"

@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import queries
+from quarry.llm import jaccard, queries
 from quarry.llm.exact_dedup import DigestIndex, deduplicate
 from quarry.llm.jaccard import jaccard_groups
 from quarry.llm.licenses import scan_licenses
@@ -49,6 +50,33 @@ def test_near_copies(request, table):
     assert len(found) == docs.count()
 
 
+def test_links_that_the_first_look_at_a_tile_misses(spark, monkeypatch):
+    """Two texts link with each other but just not with a third, which their signatures can't tell."""
+    texts = {}
+    for n in range(0, 12, 3):
+        words = [f"w{n}x{i}" for i in range(213)]
+        for k, other in enumerate(((), (10, 40, 70, 100, 130, 160), (10, 40, 70, 100, 130, 190))):
+            texts[n + k] = " ".join("new" + w if i in other else w for i, w in enumerate(words))
+    tiles, looks = jaccard._tiles, []
+
+    def forgetful(spanning):
+        """The first look loses the link of every other group of three."""
+        looks.append(spanning)
+
+        def run(batches):
+            for batch in tiles(spanning)(batches):
+                pairs = zip(*batch.to_pydict().values(), strict=True)
+                yield batch.filter(pa.array([not spanning or {a % 6, b % 6} != {1, 2} for a, b in pairs], pa.bool_()))
+
+        return run
+
+    monkeypatch.setattr(jaccard, "_tiles", forgetful)
+    found = jaccard_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    expected = brute.groups(texts)
+    assert looks == [True, False] and [expected[i][1] for i in range(3)] == [0, 1, 1]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "documents"])
 def test_exact_copies_and_repeated_run(request, spark, tmp_path, table):
     docs = request.getfixturevalue(table)
