@@ -25,24 +25,48 @@ from quarry.sources.tables import read_table
 MIX_BUDGET = 0.9
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose id is in ``dropped``; rows without an id stay."""
-    return docs.join(broadcast_checked(materialize(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(docs.columns)
+# Column that numbers the rows of a stage; ids of documents may be missing or shared.
+ROW = "row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, written out so that it stays the same."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` but for those whose number is in ``dropped``; the numbers are taken off."""
+    numbers = broadcast_checked(materialize(dropped.select(ROW), "dropped"))
+    return rows.join(numbers, ROW, "left_anti").drop(ROW)
+
+
+def _all_but_first(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Numbers of the rows to drop so that each group keeps the row with its smallest id; null ids come last.
+
+    ``groups`` has the number of each row as ``doc_id``.
+    """
+    named = groups.select(F.col("doc_id").alias(ROW), F.col(group).alias("group"))
+    members = materialize(rows.select(ROW, "doc_id").join(named, ROW), "members")
+    first = members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first"))
+    return members.join(first.select(f"first.{ROW}"), ROW, "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves."""
-    return _without(docs, quality_rules(docs).where("NOT kept"))
+    rows = _numbered(docs)
+    return _without(rows, quality_rules(rows, id_col=ROW).where("NOT kept").withColumnRenamed("doc_id", ROW))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, deduplicate(docs, fresh_index(spark)).where("NOT kept"))
+    rows = _numbered(docs)
+    return _without(rows, _all_but_first(rows, deduplicate(rows, fresh_index(spark), id_col=ROW), "keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, jaccard_groups(docs).where("doc_id <> component_id"))
+    rows = _numbered(docs)
+    return _without(rows, _all_but_first(rows, jaccard_groups(rows, id_col=ROW), "component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
