@@ -20,9 +20,10 @@ from quarry.llm.queries import fresh_index, tokenizer_file
 from quarry.session import broadcast_checked, materialize
 from quarry.sources.tables import read_table
 
-# Share of the tokens left after deduplication that the mixture draws, each document at
-# most once: the budget is taken from the sources that weigh most.
-MIX_BUDGET = 0.9
+# Share of the highest entropy to which the mixture evens out the sources, and how often it may
+# repeat a small one for that; every document is drawn at least once.
+MIX_ENTROPY = 0.95
+MAX_REPEATS = 4.0
 
 
 # Column that numbers the rows of a stage; ids of documents may be missing or shared.
@@ -70,8 +71,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mixture in which large sources weigh less than they are large."""
-    drawn = mix_sources(docs, budget=MIX_BUDGET, max_repeats=1.0)
+    """Draw every document and repeat small sources, so that large ones weigh less than they are large."""
+    drawn = mix_sources(docs, budget=None, target_entropy=MIX_ENTROPY, max_repeats=MAX_REPEATS)
     return drawn.select(*(F.col(f"document.`{column}`") for column in docs.columns))
 
 

@@ -21,7 +21,7 @@ def count_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
 
 
-def temperature(shares: DataFrame, budget: float, target_entropy: float | None, max_repeats: float) -> float:
+def temperature(shares: DataFrame, budget: float | None, target_entropy: float | None, max_repeats: float) -> float:
     """The exponent for source shares of tokens that meets the target entropy or the repetition limit.
 
     ``shares`` has ``share`` per source; weights are ``share ** exponent``, normalised.
@@ -30,7 +30,8 @@ def temperature(shares: DataFrame, budget: float, target_entropy: float | None,
     exponent falls, so it is bisected: the smallest one in [0, 1] at which the
     entropy is at most ``target_entropy`` (a fraction of its maximum) and no source is
     repeated more than ``max_repeats`` times when ``budget`` (a fraction of all
-    tokens) is drawn. Each round tries several exponents in one aggregation, so
+    tokens) is drawn. Without a budget the source that is repeated least is drawn once.
+    Each round tries several exponents in one aggregation, so
     sources never have to fit on the driver.
     """
     low, high = 0.0, 1.0
@@ -45,6 +46,7 @@ def temperature(shares: DataFrame, budget: float, target_entropy: float | None,
                 F.sum(power).alias("total"),
                 F.sum(power * F.log(power)).alias("spread"),
                 F.max(power / F.col("share")).alias("most"),
+                F.min(power / F.col("share")).alias("least"),
                 F.count("*").alias("n"),
             )
             .collect()
@@ -54,7 +56,8 @@ def temperature(shares: DataFrame, budget: float, target_entropy: float | None,
             # Entropy of x / total over all x is log(total) - sum(x log x) / total.
             entropy = math.log(t["total"]) - t["spread"] / t["total"]
             even = target_entropy is not None and entropy > target_entropy * math.log(t["n"]) + 1e-12
-            if not even and budget * t["most"] / t["total"] <= max_repeats + 1e-9:
+            repeats = t["most"] / t["least"] if budget is None else budget * t["most"] / t["total"]
+            if not even and repeats <= max_repeats + 1e-9:
                 fits.append(t["exponent"])
         high = min(fits, default=high)
         low = max(low, high - step)
@@ -63,7 +66,7 @@ def temperature(shares: DataFrame, budget: float, target_entropy: float | None,
 
 def mixing_plan(
     docs: DataFrame,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     target_entropy: float | None = None,
     max_repeats: float = 4.0,
     seed: int = 0,
@@ -76,7 +79,8 @@ def mixing_plan(
     The documents of a source are dealt into blocks by a hash of their id. Its share
     of the token budget is met by whole epochs over all of its blocks and a last one
     that stops when the budget is spent; each epoch visits the blocks in an order of
-    its own. Columns: ``source``, ``block``, ``epoch`` (from 0), ``place`` (from 1,
+    its own. Without a ``budget`` it is the smallest one that draws every source whole at
+    least once. Columns: ``source``, ``block``, ``epoch`` (from 0), ``place`` (from 1,
     the block's turn), ``weight`` (the source's share of the budget).
     """
     blocks = materialize(
@@ -90,10 +94,13 @@ def mixing_plan(
     shares = sizes.withColumn("share", F.col("size") / F.lit(float(max(total, 1))))
     exponent = temperature(shares.select("share"), budget, target_entropy, max_repeats) if total else 1.0
     power = F.pow("share", F.lit(exponent))
-    norm = shares.agg(F.sum(power)).first()[0] or 1.0
-    drawn = shares.select(
-        "source", (power / norm).alias("weight"), (power / norm * budget * total / F.col("size")).alias("epochs"), "size"
-    )
+    norm, least = shares.agg(F.sum(power), F.min(power / F.col("share"))).first()
+    norm = norm or 1.0
+    if budget is None:
+        epochs = F.greatest(power / F.col("share") / F.lit(least or 1.0), F.lit(1.0))
+    else:
+        epochs = power / norm * budget * total / F.col("size")
+    drawn = shares.select("source", (power / norm).alias("weight"), epochs.alias("epochs"), "size")
     order = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block")
     before = F.sum("tokens").over(order) - F.col("tokens")
     left = (F.col("epochs") - F.col("epoch")) * F.col("size")
@@ -114,7 +121,7 @@ def _keys(id_col: str, source_col: str, seed: int) -> list[Column]:
 
 def mix_sources(
     docs: DataFrame,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     target_entropy: float | None = None,
     max_repeats: float = 4.0,
     seed: int = 0,
@@ -124,6 +131,9 @@ def mix_sources(
 ) -> DataFrame:
     """Draw documents so that sources get tempered weights of a token budget.
 
+    Without a ``budget`` every document of a source with words is drawn at least once, and
+    small sources are repeated to reach their weights.
+
     One row per drawn document and epoch: ``document`` (a struct of all columns of
     ``docs``, whatever their names), ``source``, ``epoch``, ``place`` and ``weight`` as in
     :func:`mixing_plan`; sorting by epoch and place gives the reading order. A

@@ -34,3 +34,11 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     found = left(spark, pipeline.drop_near_copies, rows)
     assert found[4, text("a")] == found[4, text("b")] == found[6, text("d")] == 1
     assert sum(found.values()) == 4 and sum(n for (i, _), n in found.items() if i is None) == 1
+
+
+def test_mixture_draws_every_document_and_repeats_small_sources(spark):
+    rows = [(i, text("a", 4), "small" if i % 10 == 0 else "big") for i in range(3000)]
+    found = left(spark, pipeline.mix, rows)
+    assert set(found) == {(i, t) for i, t, _ in rows}
+    assert all(found[i, t] == (4 if source == "small" else 1) for i, t, source in rows)
+    assert left(spark, pipeline.mix, rows[1:9]) == {(i, t): 1 for i, t, _ in rows[1:9]}
