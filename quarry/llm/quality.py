@@ -16,11 +16,13 @@ MIN_WORDS = 10
 # Words of a repeated window, and the share of a text, in percent, that such windows may cover.
 WINDOW_WORDS = 5
 MAX_WINDOW_PERCENT = 20
-# Repeated substrings count from this length on; shares of a text that all of them
-# together and the longest one alone may have.
+# Repeated substrings are reported from this length on.
 MIN_REPEAT_WORDS = 10
-MAX_REPEAT_SHARE = 0.3
-MAX_LONGEST_SHARE = 0.2
+# Repeats of a whole passage count against a text from this length on; shares of it that all of
+# them together and the longest one alone may have. Good texts do repeat a sentence of up to 13 words.
+PASSAGE_WORDS = 25
+MAX_PASSAGE_SHARE = 0.1
+MAX_LONGEST_SHARE = 0.05
 
 SYMBOLS = byte_set(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 
@@ -125,8 +127,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = w.data.tobytes()
         lines = [_dup_lines(raw[a:b]) for a, b in zip(w.text_at[:-1], w.text_at[1:], strict=True)]
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_WINDOW_PERCENT * n_words)
-        too_long = (most >= MIN_REPEAT_WORDS) & (most > MAX_LONGEST_SHARE * n_words)
-        kept = ~failed & (share <= MAX_REPEAT_SHARE) & ~too_long
+        passages = total(_covered(longest, PASSAGE_WORDS))
+        too_long = (most >= PASSAGE_WORDS) & (most > MAX_LONGEST_SHARE * n_words)
+        kept = ~failed & (passages <= MAX_PASSAGE_SHARE * n_words) & ~too_long
         found = [n_words, chars, w.per_text(SYMBOLS[w.data]), lines, repeated, failed, kept, share, most]
         kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64(), pa.int64()]
         own = [batch.column(i) for i in range(batch.num_columns - 1)]
@@ -138,8 +141,9 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per row of ``docs``: its id, word statistics and whether it should be kept.
 
     A text fails on fewer than ten words, on repeated five-word windows over more
-    than a fifth of its words, on repeated substrings of ten words or more that
-    cover more than 30 % of it, or on a single such repeat as long as 20 % of it.
+    than a fifth of its words, on repeated passages of 25 words or more that
+    cover more than 10 % of it, or on a single such repeat longer than 5 % of it.
+    ``repeat_share`` is the share that repeats of ten words or more cover.
     Null and empty texts have no words and are not kept; null ids stay null and
     repeated rows are measured each on its own. Only the two named columns are read.
     """
