@@ -18,11 +18,17 @@ FORMATS = (
 # Strings that may be keys whatever stands around them.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 # Characters in the sliding window, and the entropy in bits that some window of a string
-# must reach, by the characters that the whole string is made of.
+# must reach, by the characters that the whole string is made of. The first class that matches
+# counts, and the last one takes every string. Names in program code reach 3.8 bits, and words
+# joined by dashes or slashes 3.9.
 WINDOW = 20
 CLASSES = (
-    (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", 3.0),
-    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$", 3.7),
+    (r"^(?=.*[0-9])([0-9a-f]+|[0-9A-F]+)$", 3.0),
+    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.7),
+    (r"^(?=.*[0-9])[0-9a-z]+$", 3.5),
+    (r"^(?=.*[0-9])[0-9A-Z]+$", 3.4),
+    (r"^[A-Za-z]+$", 3.9),
+    (r"", 4.0),
 )
 # Strings that look random but are no secrets: placeholders, counting sequences and UUIDs.
 ALLOWED = (
@@ -114,9 +120,8 @@ def scan_secrets(
 
     def random(span: Column) -> Column:
         value = span["value"]
-        even = F.lit(False)
-        for chars, least in CLASSES:
-            even = even | F.when(value.rlike(chars), window_entropy(value) >= least).otherwise(False)
+        least = F.coalesce(*(F.when(value.rlike(chars), F.lit(bits)) for chars, bits in CLASSES))
+        even = window_entropy(value) >= least
         for pattern in allowed:
             even = ~value.rlike(pattern) & even
         return even
