@@ -28,7 +28,7 @@ PHRASES = {
 # Wording of licence notices: label, text and the phrase that must be there word by word.
 TEMPLATES = (
     ("Apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    ("BSD-3-Clause", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "source and binary forms"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "source and binary forms"),
     ("CC-BY-4.0", "licensed under creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
     ("CC-BY-NC-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     ("CC-BY-SA-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
@@ -37,6 +37,33 @@ TEMPLATES = (
     ("MIT", "released under the mit license", "mit license"),
     ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
     ("MPL-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    # The BSD licences open alike; the clause on endorsement, or its absence before the disclaimer, tells them apart.
+    ("BSD-2-Clause", "in the documentation and or other materials provided with the distribution this software is provided by", "provided with the distribution this software is provided by"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "endorse or promote products derived from this software"),
+    ("ISC", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is", "with or without fee is hereby granted the software is provided"),
+    ("Zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "in no event will the authors be held liable"),
+    ("Unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("Apache-2.0", "apache license version 2 0 january 2004", "apache license version 2 0"),
+    ("MPL-2.0", "mozilla public license version 2 0", "mozilla public license version 2 0"),
+    ("EPL-2.0", "eclipse public license v 2 0", "eclipse public license v 2 0"),
+    ("BSL-1.0", "boost software license version 1 0", "boost software license version 1 0"),
+    *(
+        (label, text, text)
+        for label, name, version in (
+            ("GPL-2.0", "general", "2"),
+            ("GPL-3.0", "general", "3"),
+            ("LGPL-2.0", "library general", "2"),
+            ("LGPL-2.1", "lesser general", "2 1"),
+            ("LGPL-3.0", "lesser general", "3"),
+            ("AGPL-3.0", "affero general", "3"),
+        )
+        # The title, and the header that programs carry.
+        for text in (
+            f"gnu {name} public license version {version}",
+            f"gnu {name} public license as published by the free software foundation either version {version}",
+        )
+    ),
 )
 
 # Rarest words of each template that lead to it, share of them that must stand at the
