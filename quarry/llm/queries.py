@@ -12,15 +12,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.chat_digests import digest_chats
+from quarry.llm.chats import format_chats
 from quarry.llm.exact_dedup import DigestIndex, deduplicate
 from quarry.llm.jaccard import jaccard_groups
 from quarry.llm.licenses import scan_licenses
 from quarry.llm.mixing import mix_sources
 from quarry.llm.packing import pack
+from quarry.llm.periodic_runs import collapse_runs
 from quarry.llm.quality import quality_rules
 from quarry.llm.secret_scans import scan_secrets, span_list
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import score_toxicity
+from quarry.llm.whitening import quantised, whiten
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
 
@@ -91,3 +95,33 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names or carries the notice of."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the 16 main directions of all distinct ones, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("vector"))
+    return whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of words in every document, and digests of all runs and of the text without repetitions."""
+    found = collapse_runs(docs)
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(F.expr("longest.length * 1000 div -longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """What every conversation says, and what of it is learnt, read back from the formatted text."""
+    return digest_chats(format_chats(turns))
