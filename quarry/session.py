@@ -38,13 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate and report tables below it, never to a
-    machine-local temporary folder.
+    machine-local temporary folder. Only a local session may do without the setting; it
+    uses the warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        # The warehouse is the other folder that all executors share.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -69,14 +71,22 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_stages(spark: SparkSession) -> None:
-    """Delete the tables that :func:`materialize` wrote in this process.
+def written_stages() -> list[str]:
+    """Folders of the tables that :func:`materialize` wrote in this process and that still exist, oldest first."""
+    return list(_stages)
 
-    Call it once the results of the jobs so far have been written or collected.
+
+def release_stages(spark: SparkSession, paths: list[str] | None = None) -> None:
+    """Delete tables that :func:`materialize` wrote in this process: those in ``paths``, or all.
+
+    Call it once the results that were computed from them have been written or collected.
+    Other folders in ``paths`` are left alone.
     """
-    while _stages:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_stages.pop())
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    for name in written_stages() if paths is None else paths:
+        if name in _stages:
+            _stages.remove(name)
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
