@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -21,9 +21,12 @@ SIMILAR = 75
 FREQUENT_SHARE = 400
 # Chance that a link's two ends have no key in common.
 MISS = 1e-15
-# Tiles hold documents of sizes within a factor, and so many rows at most.
+# Tiles hold documents of sizes within a factor, and about so many rows and shingles at most.
 BAND = 4
 TILE_ROWS = 4096
+TILE_SHINGLES = 1 << 23
+# Documents of a tile that every one of its blocks gets, about.
+PIVOTS = 16
 # Bits of a signature for each shingle, at least, and bytes of the longest one.
 BITS_PER_SHINGLE = 2
 MAX_SIGNATURE = 4096
@@ -118,39 +121,96 @@ def _describe(frequent: np.ndarray):
     return run
 
 
-def _may_link(size: int, bits: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _apart(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Bits in which a signature differs from others: a lower bound of the shingles that are in one set only."""
+    return np.bitwise_count(others ^ bits).sum(axis=1, dtype=np.int64)
+
+
+def _may_link(size: int, sizes: np.ndarray, apart: np.ndarray) -> np.ndarray:
     """Whether the signatures leave room for a link: they bound the overlap from above."""
-    apart = np.bitwise_count(others ^ bits).sum(axis=1, dtype=np.int64)
     both = sizes + size
     overlap = np.minimum((both - apart) // 2, np.minimum(sizes, size))
     return 100 * overlap >= SIMILAR * (both - overlap)
 
 
-def tile_pairs(ids: np.ndarray, sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, spanning: bool) -> list[tuple[int, int]]:
-    """Pairs of one tile that may link.
-
-    With ``spanning`` only as many as connect what may be connected; otherwise all
-    pairs of different ``groups``.
-    """
+def _folded(bits: list[bytes]) -> np.ndarray:
+    """Signatures as rows of equal length."""
     width = min(map(len, bits))
-    order = np.lexsort((ids, groups))
-    ids, sizes, groups = ids[order], sizes[order], groups[order]
-    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(bits[i], np.uint64).reshape(-1, width // 8), axis=0) for i in order])
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8), axis=0) for b in bits])
+
+
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets, as sorted arrays, overlap enough."""
+    both = np.sort(np.concatenate([a, b]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= SIMILAR * (len(both) - shared)
+
+
+def tile_pairs(rows: pa.Table) -> list[tuple[int, int]]:
+    """Pairs of one tile that connect all documents which chains of possible links connect."""
+    ids, sizes = (rows.column(c).to_numpy() for c in ("id", "n"))
+    order = np.argsort(ids)
+    ids, sizes, bits = ids[order], sizes[order], _folded(rows.column("bits").to_pylist())[order]
     pairs, todo, reached = [], np.arange(len(ids)), []
     while len(todo):
         if reached:
             at = reached.pop()
         else:
             at, todo = todo[0], todo[1:]
-        near = _may_link(sizes[at], folded[at], sizes[todo], folded[todo]) & (groups[todo] != groups[at])
+        near = _may_link(sizes[at], sizes[todo], _apart(bits[at], bits[todo]))
         pairs += [(int(ids[at]), int(ids[i])) for i in todo[near]]
-        if spanning:
-            reached += todo[near].tolist()
-            todo = todo[~near]
+        reached += todo[near].tolist()
+        todo = todo[~near]
     return pairs
 
 
-def _tiles(spanning: bool):
+def _possible_links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group of each document of a tile, and places of pairs between groups that may be linked, closest first."""
+    sizes, group = (rows.column(c).to_numpy() for c in ("n", "group"))
+    bits = _folded(rows.column("bits").to_pylist())
+    _, group, count = np.unique(group, return_inverse=True, return_counts=True)
+    main = group == count.argmax()
+    found = [np.zeros((3, 0), dtype=np.int64)]
+    for at in np.flatnonzero(~main).tolist():
+        # Two documents outside the largest group meet once.
+        other = np.flatnonzero((group != group[at]) & (main | (np.arange(len(group)) > at)))
+        apart = _apart(bits[at], bits[other])
+        near = _may_link(sizes[at], sizes[other], apart)
+        found.append(np.stack([apart[near], np.full(near.sum(), at), other[near]]))
+    apart, left, right = np.concatenate(found, axis=1)
+    order = np.argsort(apart, kind="stable")
+    return group, left[order], right[order]
+
+
+def tile_open(rows: pa.Table) -> list[tuple[int, int]]:
+    """The tile and id of each document that may be linked with one of another group."""
+    _, left, right = _possible_links(rows)
+    tile, ids = rows.column("tile")[0].as_py(), rows.column("id").to_numpy()
+    return [(tile, i) for i in ids[np.union1d(left, right)].tolist()]
+
+
+def tile_links(rows: pa.Table) -> list[tuple[int, int]]:
+    """Links of one tile that join its groups as far as links can.
+
+    Possible links between groups are tried from the closest on. Each one found joins two groups, after which
+    nothing between these has to be tried, so there are fewer links than groups.
+    """
+    group, left, right = _possible_links(rows)
+    ids = rows.column("id").to_numpy()
+    hashes, links = rows.column("hashes"), []
+    while len(left):
+        # Pairs that are within a group by now are skipped many at a time.
+        for a, b in zip(left[:256].tolist(), right[:256].tolist(), strict=True):
+            if group[a] != group[b] and _linked(*(np.frombuffer(hashes[i].as_buffer(), np.uint64) for i in (a, b))):
+                links.append((int(ids[a]), int(ids[b])))
+                group[group == group[b]] = group[a]
+        left, right = left[256:], right[256:]
+        between = group[left] != group[right]
+        left, right = left[between], right[between]
+    return links
+
+
+def _by_tile(find: Callable[[pa.Table], list[tuple[int, int]]]):
     """Walks sorted rows tile by tile; a tile is held until its last row has come."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +227,10 @@ def _tiles(spanning: bool):
             yield pairs(rest, np.array([rest.num_rows]))
 
     def pairs(rows: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
-        ids, sizes, groups = (rows.column(c).to_numpy() for c in ("id", "n", "group"))
-        bits, found, begin = rows.column("bits").to_pylist(), set(), 0
+        found, begin = set(), 0
         for end in ends.tolist():
-            own = slice(begin, end)
             if end - begin > 1:
-                found.update(tile_pairs(ids[own], sizes[own], bits[own], groups[own], spanning))
+                found.update(find(rows.slice(begin, end - begin)))
             begin = end
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -187,25 +245,73 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "hashes"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs whose sorted arrays overlap enough."""
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = (batch.column(i) for i in (2, 3))
-        keep = []
-        for x, y in zip(left, right, strict=True):
-            a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            both = np.sort(np.concatenate([a, b]))
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= SIMILAR * (len(both) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        sets = ((np.frombuffer(s.as_buffer(), np.uint64) for s in pair) for pair in zip(batch.column(2), batch.column(3), strict=True))
+        keep = pa.array([_linked(*pair) for pair in sets], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(keep)
 
 
 def _exact(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets of shingles overlap enough."""
     left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("right"))
     # Merge joins at every size: adaptive execution can split them where one document is in very many pairs.
     rows = pairs.hint("merge").join(left, "a").hint("merge").join(right, "b").select("a", "b", "left", "right")
-    return materialize(rows.mapInArrow(_linked, "a long, b long"), "links")
+    return materialize(rows.mapInArrow(_verified, "a long, b long"), "links")
+
+
+def _of_tiles(rows: DataFrame, find: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+    """What ``find`` returns for every tile, as columns ``a`` and ``b``."""
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_by_tile(find), "a long, b long")
+
+
+def _pairs(rows: DataFrame, find: Callable[[pa.Table], list[tuple[int, int]]], name: str) -> DataFrame:
+    """Pairs of documents that ``find`` returns for every tile, smaller id first, each pair once."""
+    found = _of_tiles(rows, find)
+    return materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), name)
+
+
+def _blocks(count: str, shingles: str) -> Column:
+    """Blocks that so many documents with so many shingles are dealt into; half a tile each."""
+    size = F.greatest(2 * F.col(count) / TILE_ROWS, 2 * F.col(shingles) / TILE_SHINGLES)
+    return F.greatest(F.ceil(size), F.lit(1)).cast("int")
+
+
+def _open_tiles(grouped: DataFrame) -> DataFrame:
+    """Rows of the tiles whose documents are in several groups, dealt so that all pairs between groups meet.
+
+    The largest group of a tile and all other documents are cut into blocks. Blocks of both kinds
+    meet, and blocks of the second kind meet each other. So a tile that is one group but for a
+    few documents makes no more rows than it has, whatever its size.
+    """
+    sizes = grouped.groupBy("tile", "group").agg(F.count("*").alias("rows"), F.sum("n").alias("shingles"))
+    totals = sizes.groupBy("tile").agg(
+        F.count("*").alias("groups"),
+        F.max(F.struct("rows", "group", "shingles")).alias("main"),
+        F.sum("rows").alias("rows"),
+        F.sum("shingles").alias("shingles"),
+    )
+    dealt = (
+        totals.where("groups > 1")
+        .select("tile", "main.*", (F.col("rows") - F.col("main.rows")).alias("others"), (F.col("shingles") - F.col("main.shingles")).alias("other_shingles"))
+        .select("tile", F.col("group").alias("main"), _blocks("rows", "shingles").alias("m"), _blocks("others", "other_shingles").alias("r"))
+    )
+
+    def tile(kind: str, left: Column, right: Column) -> Column:
+        return F.xxhash64("tile", F.lit(kind), left, right)
+
+    own = F.xxhash64("id")
+    in_main, in_rest = F.pmod(own, F.col("m")).cast("int"), F.pmod(own, F.col("r")).cast("int")
+    mains, rests = F.sequence(F.lit(0), F.col("m") - 1), F.sequence(F.lit(0), F.col("r") - 1)
+    of_main = F.transform(rests, lambda r: tile("main", in_main, r))
+    of_rest = F.transform(mains, lambda m: tile("main", m, in_rest))
+    # A single block of others meets itself beside the first block of the largest group already.
+    each_other = F.when(F.col("r") > 1, F.transform(rests, lambda r: tile("rest", F.least(r, in_rest), F.greatest(r, in_rest)))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    places = F.when(F.col("group") == F.col("main"), of_main).otherwise(F.concat(of_rest, each_other))
+    return grouped.join(dealt, "tile").select("id", "group", F.explode(places).alias("tile"))
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -219,10 +325,11 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     2. Each offers a few keys, and documents of similar size that share a key meet
        in a tile. Frequent shingles are keys only for documents of little else, so
        passages that many documents quote don't bring those together. Tiles with the same
-       members are looked at once; large ones are cut into blocks and each pair of blocks is a tile.
-    3. In a tile, signatures bound the overlap of two sets from above. Pairs that may
-       link are verified on the sorted sets: first those that connect a tile, then all
-       that could still join two groups.
+       members are looked at once. A large tile is cut into blocks that have a few documents in common.
+    3. In a tile, signatures bound the overlap of two sets from above. Pairs that connect all that
+       may be linked are verified on the sorted sets.
+    4. Tiles whose documents are still in several groups are looked at again with the sets
+       at hand, which finds the links between groups. Both looks return fewer pairs than documents.
 
     Null and empty texts have no shingles and link with nothing. Rows with a null id
     take the group of an equal text, if there is one, else null. Rows that share an id
@@ -259,41 +366,28 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .agg(F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"), F.min("id").alias("low"), F.max("id").alias("high"))
         .groupBy("rows", "members", "low", "high")
         .agg(F.min("tile").alias("tile"))
-        .select("tile", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("blocks"))
+        .select("tile", "rows", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("blocks"))
     )
+    placed = materialize(met.drop("rows").join(materialize(tiles, "tiles"), "tile").select("id", "tile", "rows", "blocks"), "placed")
+
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-    placed = materialize(
-        met.join(materialize(tiles, "tiles"), "tile")
-        .withColumn("block", F.explode(blocks))
-        .select("id", F.xxhash64("tile", "block").alias("tile")),
-        "placed",
-    )
+    pivot = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("rows")) < PIVOTS
+    blocks = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    dealt = placed.select("id", "tile", F.explode(blocks).alias("block")).select("id", F.xxhash64("tile", "block").alias("tile"))
+    pairs = _pairs(dealt.join(signed.select("id", "n", "bits"), "id"), tile_pairs, "pairs")
 
-    def candidates(labelled: DataFrame, spanning: bool) -> DataFrame:
-        found = (
-            labelled.repartition("tile")
-            .sortWithinPartitions("tile")
-            .select("tile", "id", "n", "group", "bits")
-            .mapInArrow(_tiles(spanning), "a long, b long")
-        )
-        return materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "pairs")
-
-    members = placed.join(signed.select("id", "n", "bits"), "id")
-    pairs = candidates(members.withColumn("group", F.col("id")), spanning=True)
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Documents that nothing in their tiles may be linked with need no second look, but a tile in blocks wasn't seen whole.
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(placed.where("blocks > 1").select("id")).distinct()
     asked = rows.join(broadcast_checked(named), "doc_id", "left_semi")
     hashes = materialize(asked.mapInArrow(_sets, "id long, hashes binary"), "hashes")
-    links = _exact(pairs, hashes)
-    groups = connected_components(links)
-
-    # What is left to try: pairs of a tile that may link but are in different groups so far.
-    label = F.coalesce("component", "id").alias("group")
-    labels = hashes.select("id").join(groups, "id", "left").select("id", label)
-    grouped = materialize(placed.join(labels, "id"), "grouped")
-    mixed = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_rows = grouped.join(mixed.select("tile"), "tile").join(signed.select("id", "n", "bits"), "id")
-    more = _exact(candidates(open_rows, spanning=False).join(pairs, ["a", "b"], "left_anti"), hashes)
+    groups = connected_components(_exact(pairs, hashes))
+
+    labels = signed.select("id", "n").join(named.withColumnRenamed("doc_id", "id"), "id").join(groups, "id", "left")
+    grouped = materialize(placed.select("id", "tile").join(labels.select("id", "n", F.coalesce("component", "id").alias("group")), "id"), "grouped")
+    unsure = materialize(_open_tiles(grouped).join(signed.select("id", "n", "bits"), "id"), "unsure")
+    # Only documents that may be linked with another group take their sets along.
+    possible = materialize(_of_tiles(unsure, tile_open).select(F.col("a").alias("tile"), F.col("b").alias("id")), "open")
+    more = _pairs(unsure.join(possible, ["tile", "id"]).join(hashes, "id"), tile_links, "more")
     if not more.isEmpty():
         groups = connected_components(more.union(groups.select("id", "component")))
 

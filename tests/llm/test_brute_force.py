@@ -1,8 +1,8 @@
 """Operators with an exact definition give what a plain version gives, on generated and on odd rows."""
 
+import random
 from collections import defaultdict
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,24 +57,57 @@ def test_links_that_the_first_look_at_a_tile_misses(spark, monkeypatch):
         words = [f"w{n}x{i}" for i in range(213)]
         for k, other in enumerate(((), (10, 40, 70, 100, 130, 160), (10, 40, 70, 100, 130, 190))):
             texts[n + k] = " ".join("new" + w if i in other else w for i, w in enumerate(words))
-    tiles, looks = jaccard._tiles, []
+    first_look, second_look, joined = jaccard.tile_pairs, jaccard.tile_links, []
+    monkeypatch.setattr(jaccard, "tile_pairs", lambda rows: [(a, b) for a, b in first_look(rows) if {a % 6, b % 6} != {1, 2}])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pairs = jaccard._pairs
+
+    def watched(rows, find, name):
+        found = pairs(rows, find, name)
+        if find is second_look:
+            joined.extend(map(tuple, found.collect()))
+        return found
+
+    monkeypatch.setattr(jaccard, "_pairs", watched)
+    found = jaccard_groups(docs).collect()
+    expected = brute.groups(texts)
+    assert joined and [expected[i][1] for i in range(3)] == [0, 1, 1]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
+def changed(words, places):
+    return " ".join(f"new{w}" if i in places else w for i, w in enumerate(words))
 
-    def forgetful(spanning):
-        """The first look loses the link of every other group of three."""
-        looks.append(spanning)
 
-        def run(batches):
-            for batch in tiles(spanning)(batches):
-                pairs = zip(*batch.to_pydict().values(), strict=True)
-                yield batch.filter(pa.array([not spanning or {a % 6, b % 6} != {1, 2} for a, b in pairs], pa.bool_()))
+@pytest.mark.parametrize("base_id", [0, 10_000])
+def test_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeypatch, base_id):
+    """Copies that link with their base text alone, which comes first or last."""
+    words = [f"w{i}" for i in range(300)]
+    pairs, counts = jaccard._pairs, []
 
-        return run
+    def counted(rows, find, name):
+        found = pairs(rows, find, name)
+        counts.append(found.count())
+        return found
 
-    monkeypatch.setattr(jaccard, "_tiles", forgetful)
+    monkeypatch.setattr(jaccard, "_pairs", counted)
+    texts = {i: changed(words, set(random.Random(i).sample(range(300), 5))) for i in range(1, 400)} | {base_id: " ".join(words)}
+    found = {r.component_id for r in jaccard_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    # A document has a few dozen keys, each of which can bring it together with one other at most.
+    assert found == {min(texts)} and sum(counts) <= 8 * len(texts)
+
+
+def test_tiles_in_blocks(spark, monkeypatch):
+    """Groups are the same when tiles are cut into blocks of a few documents."""
+    pick = random.Random(5)
+    texts = {}
+    for base in range(6):
+        words = [f"w{base if i > 40 else 0}x{i}" for i in range(120)]
+        texts |= {base * 100 + i: changed(words, set(pick.sample(range(120), pick.randrange(4)))) for i in range(40)}
+    monkeypatch.setattr(jaccard, "TILE_ROWS", 8)
+    monkeypatch.setattr(jaccard, "PIVOTS", 1)
     found = jaccard_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    expected = brute.groups(texts)
-    assert looks == [True, False] and [expected[i][1] for i in range(3)] == [0, 1, 1]
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.groups(texts)
 
 
 @pytest.mark.parametrize("table", ["odd_docs", "documents"])
