@@ -28,21 +28,20 @@ LEET = {
 # Log probabilities of the channel: writing a sign for a letter, repeating a letter, putting a
 # separator between letters, and a sign that stands for no letter.
 SIGN, REPEAT, SPACED, DROPPED = -1.0, -0.5, -0.5, -6.0
-# Longer strings with digits in them are codes rather than disguised words.
-LONGEST_WORD = 24
 
 # Labelled documents that the classifier learns from, at most; smallest number of toxic ones
-# that a clue must occur in, how much likelier it must make a toxic text, and clues kept.
+# that a clue must occur in, and how much likelier it must make a toxic text.
 TRAINING_ROWS = 20_000
 MIN_TOXIC_DOCS = 8
 MIN_ODDS = 8.0
-MAX_CLUES = 20_000
 # Distinct words whose clues a task keeps; bounds its memory.
 MAX_WORDS = 400_000
 
 _EDGES = re.compile(r"^(\W)\1+|^[\"'(\[<]+|(\W)\2+$|[.,;:?!)\]>\"']+$")
-_DISGUISED = re.compile(r"(?=.*[^\W\d_])(?=.*[0134578@$!|+€9])|([^\W\d_])\1\1")
-_SPELLED = re.compile(r"(?<!\S)(?:[^\s\d][ .*_-]){3,}[^\s\d](?!\S)")
+# A word of letters without a doubled one has only one reading.
+_SEVERAL_READINGS = re.compile(r"[\W\d_]|(.)\1")
+_LETTER = re.compile(r"[^\W\d_]")
+_SPELLED = re.compile(r"(?<!\S)(?:\S[ .*_-]){3,}\S(?!\S)")
 
 
 def char_classes(text: str) -> np.ndarray:
@@ -99,26 +98,29 @@ class Decoder:
     def decode(self, text: str) -> str:
         """The likeliest plain text, in small letters."""
         text = text.lower()
-        paths: dict[tuple[int, int], tuple[float, str]] = {(OTHER, 0): (0.0, "")}
+        # Of each state the best score and the letters written so far, as a chain from the last one back.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(OTHER, 0): (0.0, None)}
         for i in range(len(text) + 1):
             arcs = self._arcs(text, i) if i < len(text) else [(" ", 0.0)]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (score, out) in paths.items():
                 for char, cost in arcs:
                     c = self.classes.get(char, OTHER) if char else b
                     state = (b, c) if char else (a, b)
                     total = score + cost + (self.model[a][b][c] if char else 0.0)
                     if state not in after or total > after[state][0]:
-                        after[state] = (total, out + char)
+                        after[state] = (total, (out, char) if char else out)
             paths = after
-        return max(paths.values())[1].strip()
+        out, letters = max(paths.values(), key=lambda path: path[0])[1], []
+        while out:
+            out, char = out
+            letters.append(char)
+        return "".join(reversed(letters)).strip()
 
     def words(self, word: str) -> list[str]:
         """The plain words that a word between white space stands for."""
-        word = _EDGES.sub("", _EDGES.sub("", word))
-        if len(word) <= LONGEST_WORD and _DISGUISED.search(word):
-            return self.decode(word).split()
-        return [word.lower()]
+        word = _EDGES.sub("", _EDGES.sub("", word)).lower()
+        return self.decode(word).split() if _SEVERAL_READINGS.search(word) else [word]
 
 
 class Clues(dict):
@@ -143,7 +145,7 @@ class Clues(dict):
         if len(self) > MAX_WORDS:
             self.clear()
         found = set(chain.from_iterable(map(self.__getitem__, set(text.split()))))
-        for spelled in _SPELLED.findall(text):
+        for spelled in filter(_LETTER.search, _SPELLED.findall(text)):
             for plain in self.decoder.decode(spelled).split():
                 found.update(self[plain])
         return found
@@ -197,7 +199,8 @@ def score_toxicity(
     """One row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
     A character model of the whole corpus restores words that are written with
-    digits and symbols, stretched, or spelled letter by letter. Clues are restored words
+    digits and symbols, stretched, broken up, or spelled letter by letter, whatever their length; it
+    also decides whether a word is meant as it is written. Clues are restored words
     and their beginnings that are much likelier in toxic documents; a logistic regression
     weighs what a text has of them. Both learn from at most ``training_rows`` labelled
     documents. Documents whose id has a CRC-32 divisible by 5 are never among them
@@ -225,10 +228,8 @@ def score_toxicity(
     weight = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1)))
     clues = (
         counts.where(F.col("toxic") >= min(MIN_TOXIC_DOCS, max(1, n_toxic // 4)))
-        .select("clue", weight.alias("weight"), "toxic")
+        .select("clue", weight.alias("weight"))
         .where(F.col("weight") >= float(np.log(MIN_ODDS)))
-        .orderBy(F.desc(F.col("toxic") * F.col("weight")), "clue")
-        .limit(MAX_CLUES)
         .collect()
     )
     weights = {row["clue"]: row["weight"] for row in clues}

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline as pipeline
+from quarry.session import written_stages
 
 
 def text(name, n=60):
@@ -42,3 +43,40 @@ def test_mixture_draws_every_document_and_repeats_small_sources(spark):
     assert set(found) == {(i, t) for i, t, _ in rows}
     assert all(found[i, t] == (4 if source == "small" else 1) for i, t, source in rows)
     assert left(spark, pipeline.mix, rows[1:9]) == {(i, t): 1 for i, t, _ in rows[1:9]}
+
+
+def folder(tmp_path, docs):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    return str(tmp_path)
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Clean texts come out whole, copies once; short texts, a null one and intermediate tables are gone."""
+    before = written_stages()
+    rows = [(1, text("a"), "s", 9), (2, text("a"), "s", 9), (3, text("a") + " more", "s", 9), (4, text("b"), "t", 9), (5, "short", "s", 9),
+            (6, None, "s", 9), (7, text("c", 3000), None, None), (None, text("d"), "t", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row_number int")
+    pieces = pipeline.run(spark, folder(tmp_path, docs)).collect()
+    assert {r.doc_id for r in pieces} == {1, 4, 7, None}
+    for doc_id in (1, 4, 7, None):
+        own = [r for r in pieces if r.doc_id == doc_id]
+        assert sum(r.length for r in own) % own[0].doc_tokens == 0
+    assert len(set(written_stages()) - set(before)) == 1
+
+
+def test_pipeline_without_documents(spark, tmp_path, no_docs):
+    assert pipeline.run(spark, folder(tmp_path, no_docs)).count() == 0
+
+
+def test_a_column_called_like_the_row_number_survives(spark):
+    docs = spark.createDataFrame([(1, text("a"), "s", 5), (2, text("a"), "s", 6)], "doc_id long, text string, source string, Row_Number int")
+    for stage in (pipeline.keep_good_text, pipeline.drop_exact_copies, pipeline.drop_near_copies):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and {r.Row_Number for r in found.collect()} <= {5, 6}
+
+
+def test_a_stage_keeps_what_its_input_reads(spark):
+    """A result that was not written can still be read when the next stage has started."""
+    docs = spark.createDataFrame([(1, text("a"), "s"), (2, text("b"), "s"), (3, "short", "s")], "doc_id long, text string, source string")
+    good = pipeline.keep_good_text(spark, docs, "")
+    assert pipeline.drop_exact_copies(spark, good, "").count() == 2 and good.count() == 2

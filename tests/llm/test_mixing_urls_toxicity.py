@@ -1,11 +1,13 @@
 """Operators without a plain definition: mixture weights, list intervals and held-out accuracy."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.mixing import mix_sources, temperature
-from quarry.llm.toxicity import LETTERS, N_CHARS, Decoder, score_toxicity
+from quarry.llm.toxicity import LETTERS, N_CHARS, OTHER, Clues, Decoder, score_toxicity
 from quarry.llm.url_filters import filter_urls
 
 
@@ -21,11 +23,34 @@ def test_weights_meet_the_repetition_limit_and_the_budget(spark):
     assert all(r.n == pytest.approx(r.w * 12_000, rel=0.03) for r in found.values())
 
 
-def test_exponent_meets_the_target_entropy(spark):
-    p = np.array([0.7, 0.2, 0.1])
-    exponent = temperature(spark.createDataFrame([(float(x),) for x in p], "share double"), 1.0, 0.9, 100.0)
-    w = p**exponent / (p**exponent).sum()
-    assert -(w * np.log(w)).sum() == pytest.approx(0.9 * np.log(3), abs=1e-4)
+@pytest.mark.parametrize(("shares", "target"), [((0.7, 0.2, 0.1), 0.9), ((0.36, 0.33, 0.31), 0.95), ((0.5, 0.3, 0.2), 0.5), ((0.4, 0.4, 0.2), 0.7)])
+def test_exponent_meets_the_target_entropy(spark, shares, target):
+    """From both sides, and as plain bisection finds it."""
+    p = np.array(shares)
+
+    def entropy(exponent):
+        w = p**exponent / (p**exponent).sum()
+        return -(w * np.log(w)).sum() / np.log(len(p))
+
+    low, high = 0.0, 64.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if entropy(middle) > target else (low, middle)
+    table = spark.createDataFrame([(float(x),) for x in p], "share double")
+    exponent = temperature(table, 1.0, target, 100.0)
+    assert exponent == pytest.approx(high, abs=1e-5) and entropy(exponent) == pytest.approx(target, abs=1e-5)
+
+
+def test_targets_that_cannot_be_met(spark):
+    def found(shares, *limits):
+        return temperature(spark.createDataFrame([(x,) for x in shares], "share double"), *limits)
+
+    assert found([0.25] * 4, 1.0, 0.5, 4.0) == 1.0
+    # The larger source can be drawn 1.5 times at most: 0.4 * 1.5 = 0.6 of the tokens.
+    exponent = found([0.4, 0.3, 0.3], 1.0, 0.1, 1.5)
+    weights = np.array([0.4, 0.3, 0.3]) ** exponent
+    assert weights[0] / weights.sum() == pytest.approx(0.6, abs=1e-5)
+    assert found([0.4, 0.3, 0.3], 1.0, 0.5, 4.0, 1.0) == 1.0
 
 
 def test_mixing_odd_rows(odd_docs, no_docs):
@@ -55,9 +80,31 @@ def test_disguised_words_are_restored():
         for a, b, d in zip(c, c[1:], c[2:], strict=False):
             counts[a, b, d] += 1
     decoder = Decoder(np.log(counts / counts.sum(axis=2, keepdims=True)))
-    for written in ("$tupid", "5tup1d", "stuuupid", "s.t.u.p.i.d", "S T U P I D"):
-        assert decoder.decode(written) == "stupid", written
-    assert decoder.words("1d10t!!") == ["idiot"]
+    for written in ("$tupid", "5tup1d", "stuuupid", "s.t.u.p.i.d", "stu.pid", "stu-pid", "s_t_u_p_i_d", "stuupid", f"st{'u' * 5000}pid", "STUPID!!"):
+        assert decoder.words(written) == ["stupid"], written
+    assert decoder.words("1d10t!!") == ["idiot"] and decoder.words("the-idiot") == ["the", "idiot"]
+    clues = Clues(decoder)
+    for written in ("S T U P I D", "s t u p 1 d", "5 t u p i d"):
+        assert clues.of(f"a {written} b") >= set(clues["stupid"]), written
+    assert clues.of("1 d 1 0 t") >= set(clues["idiot"])
+
+    for written in ("5tup1d", "s.tu-p", "tthhee", "1d1|0t", "a+0", "$$a!!"):
+        assert decoder.decode(written) == every_path(decoder, written), written
+
+
+def every_path(decoder, text):
+    """The best reading when all paths through the lattice are tried."""
+    found = []
+    for arcs in product(*(decoder._arcs(text, i) for i in range(len(text)))):
+        a, b, score = OTHER, 0, 0.0
+        for char, cost in (*arcs, (" ", 0.0)):
+            score += cost
+            if char:
+                c = decoder.classes.get(char, OTHER)
+                score += decoder.model[a][b][c]
+                a, b = b, c
+        found.append((score, "".join(char for char, _ in arcs).strip()))
+    return max(found)[1]
 
 
 def test_held_out_accuracy(spark, data_root, odd_docs):
