@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +38,24 @@ ALLOWED = (
 )
 
 
+# Matches whose places are summed up together; the array of a text with very many is copied that much less often.
+BLOCK = 256
+
+# Characters that are counted each on its own; all others count as one.
+ALPHABET = "".join(map(chr, range(33, 127)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find_spans(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
     """All matches of ``pattern`` from left to right as an array of structs.
 
     Each has ``start`` and ``end`` in characters, ``kind`` and ``value``, the text of
-    ``group``. The texts between matches, which splitting gives, tell where each one lies.
+    ``group``. The texts between matches, which splitting gives, tell where each one lies:
+    their lengths are summed up in blocks of matches, then those of the blocks.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
@@ -49,50 +63,57 @@ def find_spans(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
 
     def place(done: Column, step: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(step["gap"])
-        span = F.struct(
-            start.alias("start"), (start + F.length(step["hit"])).alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value")
-        )
-        return F.when(step["hit"].isNull(), done).otherwise(F.concat(done, F.array(span)))
+        start = done["at"] + F.length(step["gap"])
+        end = start + F.coalesce(F.length(step["hit"]), F.lit(0))
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value"))
+        spans = F.when(step["hit"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span)))
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    def blocks(steps: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int"))
+        begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return F.transform(numbers, lambda b: F.aggregate(F.slice(steps, b * BLOCK + 1, BLOCK), begin, place))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, none, place)).otherwise(none)
+    def joined(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.concat(ends, F.array(F.element_at(ends, -1) + b["at"])))
+
+        def moved(by: Column, span: Column) -> Column:
+            return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["kind"].alias("kind"), span["value"].alias("value"))
+
+        return _let(ends, lambda ends: F.flatten(F.transform(blocks, lambda b, i: F.transform(b["spans"], lambda s: moved(F.get(ends, i), s)))))
+
+    return F.when(text.rlike(pattern), _let(_let(steps, blocks), joined)).otherwise(none)
 
 
 def window_entropy(text: Column) -> Column:
     """Highest Shannon entropy in bits of any ``WINDOW`` characters in a row; 0 for shorter texts.
 
     Entropy is log2(w) - sum(c log2 c) / w over the counts c of the characters in a
-    window of w. The sum is carried along: a character that leaves or enters changes
-    only the term of its own count.
+    window of w. Counts and sum are carried along: a character that leaves or enters changes
+    its own count and the term of that. The counts are the letters of a string, "A" for none.
     """
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)))
 
-    def count(window: Column, char: Column) -> Column:
-        return F.length(window) - F.length(F.replace(window, char, F.lit("")))
-
-    def change(before: Column, by: int) -> Column:
-        return F.element_at(terms, before + 1 + by) - F.element_at(terms, before + 1)
+    def change(state: Column, char: Column, by: int) -> tuple[Column, Column]:
+        """Counts and sum after one more or one less of a character."""
+        slot = F.position(char, F.lit(ALPHABET)) + 1
+        code = F.ascii(F.substr(state["counts"], slot, F.lit(1)))
+        counts = F.overlay(state["counts"], F.char(code + by), slot)
+        return counts, state["sum"] + F.element_at(terms, code - 64 + by) - F.element_at(terms, code - 64)
 
     def leave(state: Column) -> Column:
-        full = F.length(state["window"]) == WINDOW
-        gone = change(count(state["window"], F.substring(state["window"], 1, 1)), -1)
-        return F.struct(
-            F.when(full, F.substring(state["window"], 2, WINDOW)).otherwise(state["window"]).alias("window"),
-            F.when(full, state["sum"] + gone).otherwise(state["sum"]).alias("sum"),
-            state["best"].alias("best"),
-        )
+        counts, total = change(state, F.substr(text, state["at"] - WINDOW + 1, F.lit(1)), -1)
+        return F.when(
+            state["at"] >= WINDOW, F.struct(state["at"].alias("at"), counts.alias("counts"), total.alias("sum"), state["best"].alias("best"))
+        ).otherwise(state)
 
     def enter(state: Column, char: Column) -> Column:
-        total = state["sum"] + change(count(state["window"], char), 1)
+        counts, total = change(state, char, 1)
         entropy = F.lit(math.log2(WINDOW)) - total / WINDOW
-        full = F.length(state["window"]) == WINDOW - 1
-        return F.struct(
-            F.concat(state["window"], char).alias("window"),
-            total.alias("sum"),
-            F.when(full, F.greatest(state["best"], entropy)).otherwise(state["best"]).alias("best"),
-        )
-
-    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+        best = F.when(state["at"] >= WINDOW - 1, F.greatest(state["best"], entropy)).otherwise(state["best"])
+        return F.struct((state["at"] + 1).alias("at"), counts.alias("counts"), total.alias("sum"), best.alias("best"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("A" * (len(ALPHABET) + 1)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
     # Each character takes two steps, first the one that leaves the window, then the one that enters.
     chars = F.flatten(F.transform(F.split(text, ""), lambda c: F.array(F.lit(""), c)))
     return F.aggregate(

@@ -1,9 +1,15 @@
 """Strings that only their entropy gives away."""
 
+import math
 import random
+import re
 import string
+import time
+from collections import Counter
 
-from quarry.llm.secret_scans import scan_secrets
+from pyspark.sql import functions as F
+
+from quarry.llm.secret_scans import ALLOWED, CANDIDATE, CLASSES, scan_secrets
 
 # The keys are made up for the test: random characters of each kind that keys are written in.
 KINDS = {
@@ -28,3 +34,40 @@ def test_random_keys_of_every_kind_are_found_and_names_are_not(spark):
     assert not any(hit for kind, hit in found if kind == "name")
     for kind in KINDS:
         assert sum(hit for k, hit in found if k == kind) >= 18, kind
+
+
+def plain_entropy(value):
+    windows = [Counter(value[i : i + 20]).values() for i in range(len(value) - 19)]
+    return max((-sum(c / 20 * math.log2(c / 20) for c in counts) for counts in windows), default=0.0)
+
+
+def test_entropy_spans_equal_plain_ones(spark, documents, odd_docs):
+    """Random strings made up for the test, beside those of the documents."""
+    pick = random.Random(1)
+    keys = ["".join(pick.choices("abcdefghij0123456789ABCDEFGH+/_-"[: pick.choice([3, 12, 20, 32])], k=pick.randrange(15, 60))) for _ in range(300)]
+    made = spark.createDataFrame([(10**6 + i, f"é {key}, {key}x") for i, key in enumerate(keys)], "doc_id long, text string")
+    docs = made.union(documents.select("doc_id", "text")).union(odd_docs.select("doc_id", "text"))
+    texts = [(r.doc_id, r.text or "") for r in docs.collect()]
+    expected = []
+    for doc_id, text in texts:
+        for m in re.finditer(CANDIDATE, text):
+            bits = next(bits for chars, bits in CLASSES if re.search(chars, m[0]))
+            entropy = plain_entropy(m[0]) if len(set(m[0])) > 1 else 0.0
+            if abs(entropy - bits) > 1e-9 and entropy > bits and not any(re.search(p, m[0]) for p in ALLOWED):
+                expected.append((doc_id, m.start(), m.end(), m[0]))
+    found = scan_secrets(docs).select("doc_id", F.explode("found").alias("s")).where("s.kind = 'entropy'").select("doc_id", "s.start", "s.end", "s.value")
+    found = [tuple(r) for r in found.collect() if abs(plain_entropy(r.value) - next(b for c, b in CLASSES if re.search(c, r.value))) > 1e-9]
+    assert len(expected) > 50 and sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    """The credentials are made up for the test."""
+    seconds = []
+    for n in (25_000, 25_000, 100_000):
+        text = " ".join(f"token={i:09d}" for i in range(n))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        begin = time.perf_counter()
+        found = scan_secrets(docs).select(F.size("found"), F.element_at("found", -1)).first()
+        seconds.append(time.perf_counter() - begin)
+        assert found[0] == n and text[found[1].start : found[1].end] == f"token={n - 1:09d}"
+    assert seconds[2] < 8 * seconds[1] + 1
