@@ -126,17 +126,20 @@ def sentiment_vote(scores: DataFrame, mode: str = "symmetric") -> DataFrame:
     return scores.select("post_id", vote(*[F.col(f"s{i}") for i in range(1, 5)], mode=mode).alias("vote"))
 
 
+def has_place(geo: Column) -> Column:
+    """Whether both coordinates are known."""
+    return geo["lat"].isNotNull() & geo["lon"].isNotNull()
+
+
 def place(geo: Column) -> Column:
-    """'lat lon' as shortest round-trip decimals, or 'NONE' without coordinates."""
-    return F.when(geo.isNull(), F.lit("NONE")).otherwise(
-        F.concat(double_text(geo["lat"]), F.lit(" "), double_text(geo["lon"]))
-    )
+    """'lat lon' as shortest round-trip decimals, or 'NONE' if either coordinate is missing."""
+    return F.when(has_place(geo), F.concat(double_text(geo["lat"]), F.lit(" "), double_text(geo["lon"]))).otherwise(F.lit("NONE"))
 
 
 def place_label(posts: DataFrame) -> DataFrame:
     """(post_id, place) per distinct post."""
     # Rows of one post can disagree on coordinates; the latest row that has them wins.
-    geo = F.max_by("geo", F.when(F.col("geo").isNotNull(), F.col("received_at")))
+    geo = F.max_by("geo", F.when(has_place(F.col("geo")), F.col("received_at")))
     return posts.groupBy("post_id").agg(geo.alias("geo")).select("post_id", place(F.col("geo")).alias("place"))
 
 
@@ -166,6 +169,11 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     return posts.groupBy("post_id").agg(F.min(row).alias("row")).select("post_id", "row.*")
 
 
+def hashtags(text: Column) -> Column:
+    """Distinct hashtags of a text: runs of letters, digits and underscores after '#', in lower case."""
+    return F.array_distinct(regex_captures(F.lower(text), r"#([\p{L}\p{N}_]+)"))
+
+
 def hashtag_sentiment(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame, lang: str = "en") -> DataFrame:
     """(hashtag, posts, positive, negative, mean_score) of every hashtag in original posts.
 
@@ -174,7 +182,7 @@ def hashtag_sentiment(posts: DataFrame, lexicons: DataFrame, stopwords: DataFram
     """
     one = first_deliveries(filter_posts(posts, lang))
     tagged = materialize(
-        one.withColumn("hashtags", F.array_distinct(regex_captures(F.lower("text"), r"#([\p{L}\p{N}_]+)"))).where("size(hashtags) > 0"),
+        one.withColumn("hashtags", hashtags(F.col("text"))).where("size(hashtags) > 0"),
         "tagged-posts",
     )
     votes = sentiment_vote(lexicon_scores(tagged, lexicons, stopwords))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import families as fm
 from quarry.operators import interactions as ix
 from quarry.operators import itemsets as its
 from quarry.session import materialize, new_output_dir
@@ -209,3 +210,12 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_baskets_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest pair set where every item has 10 shoppers and every shopper 5 items."""
     return ix.prune_to_fixpoint(_pairs(spark, data_dir), MIN_ITEM_PAIRS, MIN_USER_ITEMS)
+
+
+def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sorted into families, each tied to the one that its buyers buy most beyond its popularity."""
+    weighted = _weights(spark, data_dir, bag=False)
+    n_baskets = weighted.select("user").distinct().count()
+    pairs = its.frequent_itemsets(weighted, MIN_SUPPORT, 2)
+    tied = fm.partners(pairs, its.item_support(weighted), n_baskets)
+    return fm.families(materialize(tied, "partners"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import forecast as fc
 from quarry.operators import interactions as ix
 from quarry.operators import recommend as rc
+from quarry.operators import sequences as sq
 from quarry.session import materialize, new_output_dir
 from quarry.sources.sinks import number_lines, write_numbered_report
 from quarry.sources.tables import read_interactions
@@ -156,3 +157,8 @@ def rating_forecast(spark: SparkSession, data_dir: str, start: int = FORECAST_FR
     """Every rating from ``start`` on beside what the ratings before it predict."""
     ratings = materialize(fc.latest_ratings(read_interactions(spark, data_dir, "ratings")), "latest-ratings")
     return fc.forecast_ratings(ratings.where(F.col("time") < start), ratings.where(F.col("time") >= start))
+
+
+def rating_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that at least 10 users and 0.5 % of all rate one after another."""
+    return sq.frequent_sequences(sq.first_ratings(read_interactions(spark, data_dir, "ratings")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import learned as ln
 from quarry.operators import lexicons as lx
 from quarry.operators import sentiment as st
 from quarry.session import materialize, new_output_dir
@@ -134,3 +135,12 @@ def vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts use each hashtag and how positive or negative they are."""
     return st.hashtag_sentiment(read_posts(spark, data_dir), *lexicons_and_stopwords(spark, data_dir))
+
+
+def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of words that no lexicon lists, from the posts they share with listed words."""
+    lex, stops = lexicons_and_stopwords(spark, data_dir)
+    posts = materialize(st.first_deliveries(st.filter_posts(read_posts(spark, data_dir))), "counted-posts")
+    words = st.tokenize_posts(posts, stops).select("post_id", F.col("token").alias("word")).distinct()
+    listed = lex.groupBy(F.col("term").alias("word")).agg(F.signum(F.sum(F.signum("score"))).alias("score"))
+    return ln.learn_scores(words, listed)

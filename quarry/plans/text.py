@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators import search as sr
 from quarry.operators import text as tx
+from quarry.operators.lexicons import phrase_lexicon
 from quarry.session import materialize, new_output_dir
 from quarry.sources.sinks import write_text_lines
 from quarry.sources.tables import read_table, spread
@@ -72,3 +75,23 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct lower-cased tokens over all crawl lines."""
     return tx.approx_distinct_tokens(spread(read_table(spark, data_dir, "crawl_lines")))
+
+
+def crawl_site_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each web site's pages apart from all other sites."""
+    return tx.site_keywords(read_table(spark, data_dir, "crawl_lines"))
+
+
+def review_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten best review lines for every phrase of several words in the phrase lexicon.
+
+    Texts and word index are written below ``out_dir`` for later searches.
+    """
+    out = out_dir or new_output_dir(spark, "review-index")
+    sr.distinct_texts(spread(read_table(spark, data_dir, "review_lines"))).write.parquet(f"{out}/texts")
+    texts = spark.read.parquet(f"{out}/texts")
+    sr.word_index(texts).repartitionByRange("word").sortWithinPartitions("word").write.parquet(f"{out}/words")
+    n, mean = texts.agg(F.count("*"), F.avg("length")).first()
+    phrases = phrase_lexicon(read_table(spark, data_dir, "lexicon_lines")).where(F.col("term").contains(" "))
+    found = sr.search(spark.read.parquet(f"{out}/words"), phrases.select(F.col("term").alias("query")), n, mean or 1.0)
+    return found.join(texts, "line_id").select("query", "rank", "line_id", "text", "score")

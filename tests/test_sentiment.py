@@ -116,3 +116,15 @@ def test_hashtag_sentiment(spark, lines):
     got = st.hashtag_sentiment(_posts(spark, rows), lx.lexicon_table(lines), lx.stopword_set(lines))
     assert sorted(map(tuple, got.collect())) == [
         ("b", 1, 0, 0, 0.0), ("fun", 2, 1, 1, 0.0), ("x_1", 1, 1, 0, 1.0), ("é2", 1, 0, 0, 0.0)]
+
+
+def test_one_missing_coordinate_means_no_place(spark, lines):
+    """Both the place of a post and its scored record."""
+    t = dt.datetime(2026, 3, 1)
+    rows = [(1, t, t, "en", "a", (40.5, None)), (2, t, t, "en", "b", (None, 1.0)), (3, t, t, "en", "c", (1.0, 2.0)), (4, t, t, "en", "d", None),
+            (3, t, t + dt.timedelta(hours=1), "en", "c", (9.0, None))]
+    posts = spark.createDataFrame(rows, POST_SCHEMA)
+    places = {r.post_id: r.place for r in st.place_label(posts).collect()}
+    assert places == {1: "NONE", 2: "NONE", 3: "1.0 2.0", 4: "NONE"}
+    scored = {(r.Tweet, r.place) for r in st.score_posts(posts, lx.lexicon_table(lines), lx.stopword_set(lines)).collect()}
+    assert scored == {("a", "NONE"), ("b", "NONE"), ("c", "1.0 2.0"), ("c", "NONE"), ("d", "NONE")}
