@@ -59,11 +59,10 @@ def temperature(
                 F.min(power / F.col("share")).alias("least"),
                 F.count("*").alias("n"),
             )
-            .orderBy("exponent")
             .collect()
         )
         found = []
-        for t in tried:
+        for t in sorted(tried, key=lambda t: t["exponent"]):
             # Entropy of x / total over all x is log(total) - sum(x log x) / total.
             entropy = math.log(t["total"]) - t["spread"] / t["total"]
             even = target_entropy is not None and entropy > target_entropy * math.log(t["n"]) + 1e-12
