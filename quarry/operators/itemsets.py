@@ -69,7 +69,12 @@ def item_support(weighted: DataFrame) -> DataFrame:
 def _pair_occurrences(weighted: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     """Every pair of items in each basket. A basket of many items is cut into parts: one side of
     the join is dealt out over them and the other copied to each, so its pairs come from several tasks."""
-    large = weighted.groupBy("user").agg(F.ceil(F.count("*") / part_items).cast("int").alias("parts")).where("parts > 1")
+    sizes = weighted.groupBy("user").agg(F.ceil(F.count("*") / part_items).cast("int").alias("parts"))
+    large = materialize(sizes.where("parts > 1"), "large_baskets")
+    if large.isEmpty():
+        a = weighted.select("user", F.col("item").alias("i1"), F.col("m").alias("w1"))
+        b = weighted.select("user", F.col("item").alias("i2"), F.col("m").alias("w2"))
+        return a.join(b, "user").where("i1 < i2").select("user", "i1", "i2", (F.col("w1") * F.col("w2")).alias("w"))
     parted = weighted.join(broadcast_checked(large), "user", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     part = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int")
     a = parted.select("user", part.alias("part"), F.col("item").alias("i1"), F.col("m").alias("w1"))
@@ -126,21 +131,24 @@ def _as_itemsets(freq: DataFrame, k: int) -> DataFrame:
 
 
 def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | None = 4,
-                      prune_items: bool = True) -> DataFrame:
+                      prune_items: bool = True, stored: bool = False) -> DataFrame:
     """Itemsets of size 2..``max_k`` (no limit with ``None``) with support >= ``min_support``.
 
     ``weighted`` is (user, item, m). ``prune_items`` applies the Apriori
     property, which is exact whenever support cannot grow with size (set
     mode): single items below ``min_support`` are dropped before pairing and
     candidates with an infrequent subset are dropped before counting. Bag mode
-    passes ``False`` and counts every candidate. Returns (k int,
-    items array<string>, support bigint), items ascending in code-point order.
+    passes ``False`` and counts every candidate. ``stored`` says that ``weighted``
+    is a written table of mostly frequent items, which is then read as it is. Returns (k int,
+    items array<string>, support bigint), items ascending in code-point order; every
+    level is a written table.
     """
-    base = weighted
-    if prune_items:
-        keep = item_support(weighted).where(F.col("support") >= min_support).select("item")
-        base = weighted.join(keep, "item", "left_semi")
-    base = materialize(base.select("user", "item", "m"), "itemset_base")
+    base = weighted.select("user", "item", "m")
+    if not stored:
+        if prune_items:
+            keep = item_support(weighted).where(F.col("support") >= min_support).select("item")
+            base = base.join(keep, "item", "left_semi")
+        base = materialize(base.select("user", "item", "m"), "itemset_base")
 
     # Level 2 pairs are recomputed rather than stored: a heavy basket yields
     # many pairs and recomputing the self-join is cheaper than writing them.

@@ -14,13 +14,34 @@ mean. Nothing is collected except scalar counts.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import BinaryType
 
 # Ratings have two decimals at most; sums of their products are exact in this type.
 STARS = "decimal(8,2)"
 
+# Binary places of a similarity's level. Two fractions whose denominators have up to 160 bits differ before the last one.
+LEVEL_BITS = 320
+
+
+@F.pandas_udf(BinaryType())
+def _level(dot: pd.Series, size: pd.Series) -> pd.Series:
+    """dot * |dot| / size cut to LEVEL_BITS binary places, as bytes that sort like the number; null for a dot of at most 0.
+
+    Both are exact decimals of any size, which is more than Spark's own numbers can divide without rounding.
+    """
+    return pd.Series(
+        [
+            (int(Fraction(d) ** 2 / Fraction(s) * (1 << LEVEL_BITS))).to_bytes(LEVEL_BITS // 8 + 40, "big") if d and d > 0 else None
+            for d, s in zip(dot, size)
+        ],
+        dtype=object,
+    )
+
 
 def item_stats(pruned: DataFrame) -> DataFrame:
     """(item, n_raters, total, mean) of a (user, item, rating) table."""
@@ -68,13 +89,14 @@ def item_similarity(pruned: DataFrame, target: str) -> DataFrame:
 
     The dot product runs over users who rated both, each norm over all raters
     of its item; the result is 0.0 when the dot product is exactly 0. No rows
-    when the target has no ratings.
+    when the target has no ratings. ``level`` orders the positive similarities by their
+    exact values: equal ones have equal levels, and different ones never do.
     """
     star = F.col("rating").cast(STARS)
     theirs = pruned.where(F.col("item") == F.lit(target)).select("user", star.alias("theirs"))
     t = theirs.agg(F.count("*").alias("n"), F.sum("theirs").alias("total"), F.sum(F.col("theirs") * F.col("theirs")).alias("squares")).first()
     if not t["n"]:
-        return pruned.where(F.lit(False)).select("item", F.lit(0.0).alias("similarity"))
+        return pruned.where(F.lit(False)).select("item", F.lit(0.0).alias("similarity"), F.lit(b"").alias("level"))
     both = F.col("theirs").isNotNull()
     sums = (
         pruned.select("user", "item", star.alias("own"))
@@ -102,10 +124,10 @@ def item_similarity(pruned: DataFrame, target: str) -> DataFrame:
         - t_n * total * F.col("their_common")
         + whole(F.col("common")) * total * t_total
     )
-    length = F.sqrt((n * (n * F.col("squares") - total * total)).cast("double"))
+    size = n * (n * F.col("squares") - total * total)
     t_length = float(t["n"] * (t["n"] * t["squares"] - t["total"] * t["total"])) ** 0.5
-    sim = F.when(F.coalesce(dot, F.lit(0)) == 0, F.lit(0.0)).otherwise(dot.cast("double") / length / F.lit(t_length))
-    return sums.select("item", sim.alias("similarity"))
+    sim = F.when(F.coalesce(dot, F.lit(0)) == 0, F.lit(0.0)).otherwise(dot.cast("double") / F.sqrt(size.cast("double")) / F.lit(t_length))
+    return sums.select("item", sim.alias("similarity"), _level(dot, size).alias("level"))
 
 
 def raters(pruned: DataFrame, target: str) -> DataFrame:
@@ -122,12 +144,10 @@ def unrated_users(pruned: DataFrame, target: str) -> DataFrame:
 
 
 def _neighbour_order(order: str) -> list[Column]:
-    # Equal similarities can differ in their last digits; rounded, they tie and the item decides.
-    level = F.round("similarity", 12)
     if order == "most":
-        return [level.desc(), F.col("item").asc()]
+        return [F.col("level").desc(), F.col("item").asc()]
     if order == "least":
-        return [level.asc(), F.col("item").asc()]
+        return [F.col("level").asc(), F.col("item").asc()]
     raise ValueError(f"order must be 'most' or 'least', not {order!r}")
 
 
@@ -135,11 +155,15 @@ def user_neighbours(pruned: DataFrame, sims: DataFrame, unrated: DataFrame, k: i
                     order: str = "most") -> DataFrame:
     """For each unrated user, the first ``k`` items they rated with similarity > 0,
     ordered by similarity (``most`` first or ``least`` first), ties by item.
+    ``sims`` comes from :func:`item_similarity`; a table of other similarities
+    without ``level`` is ranked by their values.
 
     The per-user ``row_number() <= k`` is planned as a group limit that already
     trims each map-side partition, so a heavy user reaches the final task with
     at most ``k`` rows per input partition.
     """
+    if "level" not in sims.columns:
+        sims = sims.withColumn("level", F.col("similarity"))
     positive = sims.where(F.col("similarity") > 0)
     cand = pruned.join(unrated, "user", "left_semi").join(positive, "item")
     w = Window.partitionBy("user").orderBy(*_neighbour_order(order))

@@ -107,14 +107,14 @@ def itemset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support of each item occurring in a frequent 4-itemset."""
     weighted = materialize(its.set_weights(pruned_baskets(spark, data_dir), distinct=False), "weights")
-    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE)
+    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, stored=True)
     return its.member_item_support(sets, its.item_support(weighted), RULE_SIZE)
 
 
 def _rule_metrics(weighted: DataFrame, prune_items: bool) -> DataFrame:
     weighted = materialize(weighted, "weights")
     n_baskets = weighted.select("user").distinct().count()
-    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=prune_items)
+    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=prune_items, stored=True)
     return its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE)
 
 
@@ -131,7 +131,7 @@ def _weights(spark: SparkSession, data_dir: str, bag: bool) -> DataFrame:
 
 def _rules(weighted: DataFrame, bag: bool) -> tuple[DataFrame, DataFrame]:
     n_baskets = weighted.select("user").distinct().count()
-    sets = materialize(its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=not bag), "itemsets")
+    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=not bag, stored=True)
     metrics = its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE)
     rules = materialize(its.association_rules(metrics, MIN_CONFIDENCE, MIN_INTEREST), "rules")
     return rules, its.itemset_counts(sets, 2, RULE_SIZE)
@@ -216,6 +216,6 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sorted into families, each tied to the one that its buyers buy most beyond its popularity."""
     weighted = _weights(spark, data_dir, bag=False)
     n_baskets = weighted.select("user").distinct().count()
-    pairs = its.frequent_itemsets(weighted, MIN_SUPPORT, 2)
+    pairs = its.frequent_itemsets(weighted, MIN_SUPPORT, 2, stored=True)
     tied = fm.partners(pairs, its.item_support(weighted), n_baskets)
     return fm.families(materialize(tied, "partners"))

@@ -78,7 +78,7 @@ def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_similarity(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Centred cosine similarity of every pruned item to the target."""
-    return rc.item_similarity(_pruned(spark, data_dir), target)
+    return rc.item_similarity(_pruned(spark, data_dir), target).select("item", "similarity")
 
 
 def unrated_users(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:

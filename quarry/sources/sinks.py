@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import materialize, new_output_dir
 
 
 def number_lines(df: DataFrame, order: list[Column | str], name: str = "line_no") -> DataFrame:
@@ -38,15 +38,39 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
     """Write one text line per row from ``column``.
 
     With ``order`` the lines are written in that order. ``single_file`` makes
-    one part file, as report readers expect; the final write is then a
-    single task, which sorts the finished lines itself.
+    one part file, as report readers expect: all tasks format, sort and write
+    lines in parallel, and their files are then joined byte by byte.
     """
     out = df.select(F.col(column).alias("value"), *(order or []))
-    if single_file:
-        out = out.repartition(1)
     if order:
-        out = out.sortWithinPartitions(*order) if single_file else out.orderBy(*order)
-    out.select("value").write.mode("overwrite").text(path)
+        out = out.orderBy(*order)
+    out = out.select("value")
+    if not single_file:
+        out.write.mode("overwrite").text(path)
+        return
+    parts = new_output_dir(df.sparkSession, "lines")
+    out.write.option("compression", "none").text(parts)
+    _join_files(df.sparkSession, parts, f"{path.rstrip('/')}/part-00000.txt")
+
+
+def _join_files(spark: SparkSession, parts: str, target: str) -> None:
+    """Append the part files in ``parts`` to one new file in the order of their names, then delete ``parts``."""
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    source, path = hadoop.fs.Path(parts), hadoop.fs.Path(target)
+    store = source.getFileSystem(conf)
+    names = sorted(f.getPath().getName() for f in store.listStatus(source))
+    out = path.getFileSystem(conf).create(path, True)
+    try:
+        for name in names:
+            if name.startswith("part-"):
+                part = store.open(hadoop.fs.Path(source, name))
+                try:
+                    hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+                finally:
+                    part.close()
+    finally:
+        out.close()
+    store.delete(source, True)
 
 
 def write_json_lines(df: DataFrame, column: str, path: str) -> None:

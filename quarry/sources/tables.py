@@ -49,8 +49,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one file of one row group is read by a single
     task, and every per-row step fused into that scan (tokenizing, regex
-    matching, exploding) would run on one core. Large inputs already have more
-    partitions than cores and are returned unchanged.
+    matching, exploding) would run on one core. Spark cuts files into a piece for
+    every core unless the pieces fall below ``spark.sql.files.openCostInBytes`` (4 MB),
+    so only tables with less than that for each core are shuffled.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism

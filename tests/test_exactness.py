@@ -1,6 +1,7 @@
 """Results do not depend on rounding, on the order of addition or on how work is split."""
 
 import os
+from fractions import Fraction
 
 import pytest
 
@@ -36,6 +37,28 @@ def test_equal_similarities_are_ranked_by_item(spark):
     assert [r.item for r in near.where("user = 'q'").orderBy("rank").collect()] == ["x1", "x2"]
 
 
+def test_similarities_that_differ_below_double_precision_keep_their_order(spark):
+    # Made-up ratings: one far outlier makes all similarities alike to 1e-12 or less.
+    target = {"a": 500, "b": 100}
+    middle = [49_999_950 + step for step in (7, 3, 0, 3, 9, 1)]
+    items = {f"x{n}": {"a": 500, "b": 100, "far": 99_999_900, "mid": m} for n, m in enumerate(middle)}
+    rows = [(u, i, r / 100) for i, rated in [("t", target), *items.items()] for u, r in rated.items()]
+    pruned = spark.createDataFrame(rows + [("q", i, 3.0) for i in items], "user string, item string, rating double")
+
+    def exact(item):
+        rated = [*items[item].values(), 300]
+        mean = Fraction(sum(rated), len(rated))
+        return 1 / sum((r - mean) ** 2 for r in rated)
+
+    sims = recommend.item_similarity(pruned, "t")
+    values = [r.similarity for r in sims.where("item <> 't'").collect()]
+    assert 0 < min(values) and max(values) - min(values) < 1e-12
+    for order, sign in (("most", -1), ("least", 1)):
+        near = recommend.user_neighbours(pruned, sims, recommend.unrated_users(pruned, "t"), order=order)
+        ranked = [r.item for r in near.where("user = 'q'").orderBy("rank").collect()]
+        assert ranked == sorted(items, key=lambda i: (sign * exact(i), i))
+
+
 def test_parts_of_a_basket_give_every_pair_once(spark):
     baskets = spark.createDataFrame([(u, f"i{n:02}", 1) for u in "ab" for n in range(14)], "user string, item string, m long")
     whole, parted = (itemsets._pair_occurrences(baskets, n) for n in (100, 2))

@@ -61,6 +61,25 @@ def test_bag_mode_multiplies_support(spark):
     assert its.frequent_itemsets(its.set_weights(pruned), 10, 4).count() == 0
 
 
+def test_candidates_and_members(spark):
+    sets = spark.createDataFrame(
+        [(2, ["a", "b"], 12), (2, ["a", "c"], 11), (2, ["a", "d"], 10), (2, ["b", "d"], 10), (2, ["c", "e"], 10),
+         (3, ["a", "b", "d"], 10), (4, ["a", "b", "d", "f"], 10), (4, ["a", "b", "d", "g"], 10)],
+        "k int, items array<string>, support long",
+    )
+    triples = sorted(r["items"] for r in its.candidate_triples(sets).collect())
+    assert triples == [["a", "b", "c"], ["a", "b", "d"], ["a", "c", "d"]]
+    support = spark.createDataFrame([(i, n) for n, i in enumerate("abcdefg", 20)], "item string, support long")
+    members = sorted(map(tuple, its.member_item_support(sets, support).collect()))
+    assert members == [("a", 20), ("b", 21), ("d", 23), ("f", 25), ("g", 26)]
+
+
+def test_a_stored_table_gives_the_same_itemsets(spark):
+    weighted = its.set_weights(_basket_fixture(spark).dropna())
+    fresh, stored = (its.frequent_itemsets(weighted, 10, 4, stored=s) for s in (False, True))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, fresh.collect())) and fresh.count() == 50
+
+
 def test_strings_sort_by_code_point(spark):
     rows = [(str(u), x) for u in range(12) for x in ["9", "10", "B0X", "B0X "]]
     pruned = ix.prune_interactions(ix.distinct_pairs(_rows(spark, rows)), 10, 4)

@@ -128,3 +128,10 @@ def test_one_missing_coordinate_means_no_place(spark, lines):
     assert places == {1: "NONE", 2: "NONE", 3: "1.0 2.0", 4: "NONE"}
     scored = {(r.Tweet, r.place) for r in st.score_posts(posts, lx.lexicon_table(lines), lx.stopword_set(lines)).collect()}
     assert scored == {("a", "NONE"), ("b", "NONE"), ("c", "1.0 2.0"), ("c", "NONE"), ("d", "NONE")}
+
+
+def test_vote_counts(spark, lines, tmp_path):
+    texts = ["th", "th cat", "er", "cat", "er", "th"]
+    _posts(spark, [(n, t, "en", None, n) for n, t in enumerate(texts)]).write.parquet(f"{tmp_path}/posts.parquet")
+    lines.write.parquet(f"{tmp_path}/lexicon_lines.parquet")
+    assert dict(sentiment.vote_counts(spark, str(tmp_path)).collect()) == {1: 2, 0: 1, -1: 1}

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.session import broadcast_checked, materialize, shared_dir
-from quarry.sources.sinks import number_lines, write_counts
+from quarry.sources.sinks import number_lines, write_counts, write_text_lines
 
 
 def test_broadcast_only_below_bound(spark):
@@ -40,3 +40,14 @@ def test_write_counts(spark, tmp_path):
     out = str(tmp_path / "c")
     write_counts(df, out, "phrase", single_file=True)
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["(a,b,3)", "(c,40)"]
+
+
+def test_lines_of_all_tasks_reach_one_file_in_order(spark, tmp_path):
+    out = tmp_path / "report"
+    df = spark.range(5000).select("id", F.format_string("line %d é", "id").alias("line")).repartition(9)
+    for _ in range(2):
+        write_text_lines(df, "line", str(out), order=["id"])
+        files = [f for f in out.iterdir() if f.name.startswith("part-")]
+        assert len(files) == 1 and files[0].read_text().splitlines() == [f"line {n} é" for n in range(5000)]
+    write_text_lines(df.limit(0), "line", str(out))
+    assert files[0].read_text() == ""
