@@ -39,7 +39,8 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
 
     With ``order`` the lines are written in that order. ``single_file`` makes
     one part file, as report readers expect: all tasks format, sort and write
-    lines in parallel, and their files are then joined byte by byte.
+    lines in parallel, and their files are then joined byte by byte. It replaces
+    an earlier such file; a folder with other part files is refused.
     """
     out = df.select(F.col(column).alias("value"), *(order or []))
     if order:
@@ -48,26 +49,34 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
     if not single_file:
         out.write.mode("overwrite").text(path)
         return
+    if set(_part_names(df.sparkSession, path)) - {"part-00000.txt"}:
+        raise FileExistsError(f"{path} holds part files of another output")
     parts = new_output_dir(df.sparkSession, "lines")
     out.write.option("compression", "none").text(parts)
     _join_files(df.sparkSession, parts, f"{path.rstrip('/')}/part-00000.txt")
 
 
+def _part_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the part files in a folder, in order; none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = store.listStatus(path) if store.exists(path) else []
+    return sorted(name for name in (f.getPath().getName() for f in found) if name.startswith("part-"))
+
+
 def _join_files(spark: SparkSession, parts: str, target: str) -> None:
     """Append the part files in ``parts`` to one new file in the order of their names, then delete ``parts``."""
     hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
     source, path = hadoop.fs.Path(parts), hadoop.fs.Path(target)
     store = source.getFileSystem(conf)
-    names = sorted(f.getPath().getName() for f in store.listStatus(source))
     out = path.getFileSystem(conf).create(path, True)
     try:
-        for name in names:
-            if name.startswith("part-"):
-                part = store.open(hadoop.fs.Path(source, name))
-                try:
-                    hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
-                finally:
-                    part.close()
+        for name in _part_names(spark, parts):
+            part = store.open(hadoop.fs.Path(source, name))
+            try:
+                hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+            finally:
+                part.close()
     finally:
         out.close()
     store.delete(source, True)

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.session import broadcast_checked, materialize, shared_dir
@@ -51,3 +52,6 @@ def test_lines_of_all_tasks_reach_one_file_in_order(spark, tmp_path):
         assert len(files) == 1 and files[0].read_text().splitlines() == [f"line {n} é" for n in range(5000)]
     write_text_lines(df.limit(0), "line", str(out))
     assert files[0].read_text() == ""
+    df.select("line").write.mode("append").text(str(out))
+    with pytest.raises(FileExistsError):
+        write_text_lines(df, "line", str(out))
