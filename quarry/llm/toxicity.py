@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from hashlib import blake2b
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import text_bytes, text_slices
+from quarry.llm.words import Words, split_words, text_bytes, text_slices
+from quarry.session import materialize, release_stages, written_stages
 
 # Characters of the language model: a word boundary, a-z and the letters of Latin-1; all others are one class.
 LETTERS = " abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -28,20 +28,24 @@ LEET = {
 # Log probabilities of the channel: writing a sign for a letter, repeating a letter, putting a
 # separator between letters, and a sign that stands for no letter.
 SIGN, REPEAT, SPACED, DROPPED = -1.0, -0.5, -0.5, -6.0
+# Likeliest readings of a word that the counts of whole words choose from, and the log odds that a
+# word of letters is meant as it is written.
+READINGS = 3
+AS_WRITTEN = 3.0
 
 # Labelled documents that the classifier learns from, at most; smallest number of toxic ones
 # that a clue must occur in, and how much likelier it must make a toxic text.
 TRAINING_ROWS = 20_000
 MIN_TOXIC_DOCS = 8
 MIN_ODDS = 8.0
-# Distinct words whose clues a task keeps; bounds its memory.
-MAX_WORDS = 400_000
+
+# Single characters in a row that may be a word spelled letter by letter.
+SPELLED = 4
 
 _EDGES = re.compile(r"^(\W)\1+|^[\"'(\[<]+|(\W)\2+$|[.,;:?!)\]>\"']+$")
 # A word of letters without a doubled one has only one reading.
 _SEVERAL_READINGS = re.compile(r"[\W\d_]|(.)\1")
 _LETTER = re.compile(r"[^\W\d_]")
-_SPELLED = re.compile(r"(?<!\S)(?:\S[ .*_-]){3,}\S(?!\S)")
 
 
 def char_classes(text: str) -> np.ndarray:
@@ -57,6 +61,7 @@ def char_classes(text: str) -> np.ndarray:
 def character_model(texts: DataFrame) -> np.ndarray:
     """Log probability of each character after the two before it, from all rows of ``texts``.
 
+    A character written more than twice in a row counts twice, so that stretched words teach nothing.
     Tasks sum up their counts first; at most one row per triple of classes reaches the driver.
     """
 
@@ -65,6 +70,7 @@ def character_model(texts: DataFrame) -> np.ndarray:
         for batch in text_slices(batches, text=0):
             data, _ = text_bytes(batch.column(0))
             c = char_classes(data.tobytes().decode("utf-8", "replace"))
+            c = c[np.concatenate([[True] * min(2, len(c)), (c[2:] != c[1:-1]) | (c[1:-1] != c[:-2])])]
             counts += np.bincount((c[:-2] * N_CHARS + c[1:-1]) * N_CHARS + c[2:], minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["chars", "n"])
@@ -77,7 +83,7 @@ def character_model(texts: DataFrame) -> np.ndarray:
 
 
 class Decoder:
-    """Restores disguised words: the likeliest path through the lattice of what each character may stand for."""
+    """Restores disguised words: the likeliest paths through the lattice of what each character may stand for."""
 
     def __init__(self, model: np.ndarray) -> None:
         self.model = model.tolist()
@@ -95,84 +101,158 @@ class Decoder:
             return [*arcs, ("", REPEAT if i > 0 and text[i - 1] == char else DROPPED)]
         return [("", SPACED), (" ", 0.0)]
 
-    def decode(self, text: str) -> str:
-        """The likeliest plain text, in small letters."""
+    def readings(self, text: str, best: int = READINGS) -> list[tuple[str, float]]:
+        """The likeliest plain texts in small letters with their log probabilities, best first."""
         text = text.lower()
-        # Of each state the best score and the letters written so far, as a chain from the last one back.
-        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(OTHER, 0): (0.0, None)}
+        # Of each state the best scores, each with a hash of the letters written so far and these as a chain from the last one back.
+        paths: dict[tuple[int, int], list[tuple[float, int, tuple | None]]] = {(OTHER, 0): [(0.0, 0, None)]}
         for i in range(len(text) + 1):
             arcs = self._arcs(text, i) if i < len(text) else [(" ", 0.0)]
-            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            for (a, b), (score, out) in paths.items():
+            after: dict[tuple[int, int], list[tuple[float, int, tuple | None]]] = {}
+            for (a, b), options in paths.items():
                 for char, cost in arcs:
-                    c = self.classes.get(char, OTHER) if char else b
-                    state = (b, c) if char else (a, b)
-                    total = score + cost + (self.model[a][b][c] if char else 0.0)
-                    if state not in after or total > after[state][0]:
-                        after[state] = (total, (out, char) if char else out)
-            paths = after
-        out, letters = max(paths.values(), key=lambda path: path[0])[1], []
-        while out:
-            out, char = out
-            letters.append(char)
-        return "".join(reversed(letters)).strip()
-
-    def words(self, word: str) -> list[str]:
-        """The plain words that a word between white space stands for."""
-        word = _EDGES.sub("", _EDGES.sub("", word)).lower()
-        return self.decode(word).split() if _SEVERAL_READINGS.search(word) else [word]
-
-
-class Clues(dict):
-    """Clues of each word, worked out when first asked for: hashes of the restored word and its beginnings."""
-
-    def __init__(self, decoder: Decoder, known: frozenset[int] | None = None) -> None:
-        super().__init__()
-        self.decoder, self.known = decoder, known
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = {
-            zlib.crc32(part.encode("utf-8", "replace"))
-            for plain in self.decoder.words(word)
-            if len(plain) > 2
-            for part in (plain, f"{plain[:4]}-", f"{plain[:5]}-")
-        }
-        self[word] = clues = tuple(found if self.known is None else found & self.known)
-        return clues
-
-    def of(self, text: str) -> set[int]:
-        """Distinct clues of a whole text, with words that are spelled letter by letter."""
-        if len(self) > MAX_WORDS:
-            self.clear()
-        found = set(chain.from_iterable(map(self.__getitem__, set(text.split()))))
-        for spelled in filter(_LETTER.search, _SPELLED.findall(text)):
-            for plain in self.decoder.decode(spelled).split():
-                found.update(self[plain])
+                    if char:
+                        c = self.classes.get(char, OTHER)
+                        step = cost + self.model[a][b][c]
+                        more = [(score + step, hash((key, char)), (out, char)) for score, key, out in options]
+                        after.setdefault((b, c), []).extend(more)
+                    else:
+                        after.setdefault((a, b), []).extend((score + cost, key, out) for score, key, out in options)
+            paths = {state: _best(options, best) for state, options in after.items()}
+        found = []
+        for score, _, out in _best([option for options in paths.values() for option in options], best):
+            letters = []
+            while out:
+                out, char = out
+                letters.append(char)
+            found.append(("".join(reversed(letters)).strip(), score))
         return found
 
-
-def _clue_counts(training: DataFrame, decoder: Decoder) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        clues = Clues(decoder)
-        for batch in text_slices(batches, size=16 << 20):
-            toxic, clean = Counter(), Counter()
-            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                (toxic if label else clean).update(clues.of(text or ""))
-            keys = list(toxic)  # others can't be clues to toxic texts
-            columns = [pa.array(keys, pa.int64()), pa.array([toxic[k] for k in keys], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([0] * len(keys), pa.int64())], names=["clue", "toxic", "clean"])
-            keys = [k for k, n in clean.items()]
-            columns = [pa.array(keys, pa.int64()), pa.array([0] * len(keys), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([clean[k] for k in keys], pa.int64())], names=["clue", "toxic", "clean"])
-
-    counted = training.mapInArrow(count, "clue long, toxic long, clean long")
-    return counted.groupBy("clue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    def decode(self, text: str) -> str:
+        """The likeliest plain text, in small letters."""
+        return self.readings(text, 1)[0][0]
+
+    def chance(self, text: str) -> float:
+        """Log probability of plain text under the character model alone."""
+        a, b, score = OTHER, 0, 0.0
+        for char in f"{text} ":
+            c = self.classes.get(char, OTHER)
+            score += self.model[a][b][c]
+            a, b = b, c
+        return score
+
+
+def _best(options: list[tuple[float, int, tuple | None]], n: int) -> list[tuple[float, int, tuple | None]]:
+    """The ``n`` best paths that write different letters."""
+    if len(options) == 1:
+        return options
+    found: dict[int, tuple[float, int, tuple | None]] = {}
+    for option in sorted(options, key=itemgetter(0), reverse=True):
+        found.setdefault(option[1], option)
+        if len(found) == n:
+            break
+    return list(found.values())
+
+
+def _spelled(w: Words) -> list[tuple[int, int, str]]:
+    """Text number, hash and characters of each stretch of single characters that has a letter."""
+    if not len(w.hash):
+        return []
+    points = np.concatenate([[0], np.cumsum((w.data & 0xC0) != 0x80)])
+    single = points[w.end] - points[w.start] == 1
+    cut = np.flatnonzero((single[1:] != single[:-1]) | (w.doc[1:] != w.doc[:-1])) + 1
+    begin, end = np.concatenate([[0], cut]), np.concatenate([cut, [len(single)]])
+    found, long = [], single[begin] & (end - begin >= SPELLED)
+    for a, b in zip(begin[long].tolist(), end[long].tolist(), strict=True):
+        chars = " ".join(w.data[w.start[a] : w.end[b - 1]].tobytes().decode("utf-8", "replace").split())
+        if _LETTER.search(chars):
+            key = int.from_bytes(blake2b(chars.encode(), digest_size=8).digest(), "little", signed=True)
+            found.append((int(w.doc[a]), key, chars))
+    return found
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of each slice of texts and how often they occur."""
+    for batch in text_slices(batches, text=0):
+        w = split_words(batch.column(0), lower=True)
+        hashes, first, n = np.unique(w.hash, return_index=True, return_counts=True)
+        data = w.data.tobytes()
+        words = [data[a:b].decode("utf-8", "replace") for a, b in zip(w.start[first].tolist(), w.end[first].tolist(), strict=True)]
+        spelled = _spelled(w)
+        columns = [
+            pa.array([*hashes.view(np.int64).tolist(), *(key for _, key, _ in spelled)], pa.int64()),
+            pa.array([*words, *(chars for *_, chars in spelled)], pa.string()),
+            pa.array([*n.tolist(), *(1 for _ in spelled)], pa.int64()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["token", "word", "n"])
+
+
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length and hashes of the distinct words of each text, with those spelled letter by letter."""
+    for batch in text_slices(batches):
+        w = split_words(batch.column(1), lower=True)
+        found = [np.unique(w.hash[a:b]).view(np.int64) for a, b in zip(w.first[:-1].tolist(), w.first[1:].tolist(), strict=True)]
+        for text, key, _ in _spelled(w):
+            found[text] = np.append(found[text], key)
+        ends = np.concatenate([[0], np.cumsum([len(tokens) for tokens in found])]).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+        length = pa.array(np.log1p(w.per_text((w.data & 0xC0) != 0x80)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), length, tokens], names=[batch.schema.names[0], "length", "tokens"])
+
+
+def restored_words(texts: DataFrame) -> DataFrame:
+    """What the distinct words of ``texts`` mean: ``token`` (a hash), ``word`` as written and ``plain``, an array of plain words.
+
+    The character model finds the likeliest readings of each word. Of these the one is taken
+    whose words fit best, by how often they are written plainly in all texts or, if
+    they are rarer than their letters suggest, by the character model.
+    """
+    decoder = Decoder(character_model(texts))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["token", "word", "n", "reading", "literal", "cost", "part", "place", "chance"]
+        for batch in batches:
+            rows = []
+            for token, word, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                bare = _EDGES.sub("", _EDGES.sub("", word)).lower()
+                if not _SEVERAL_READINGS.search(bare):
+                    rows.append((token, word, n, -1, True, 0.0, bare, 0, 0.0))
+                    continue
+                for i, (reading, score) in enumerate(decoder.readings(bare)):
+                    literal = reading == bare
+                    cost = score - decoder.chance(reading) + (AS_WRITTEN if literal else 0.0)
+                    rows += [(token, word, n, i, literal, cost, part, k, decoder.chance(part)) for k, part in enumerate(reading.split() or [""])]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.float64(), pa.string(), pa.int32(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=names)
+
+    written = texts.mapInArrow(_vocabulary, "token long, word string, n long").groupBy("token", "word").agg(F.sum("n").alias("n"))
+    schema = "token long, word string, n long, reading int, literal boolean, cost double, part string, place int, chance double"
+    readings = materialize(written.mapInArrow(read, schema), "readings")
+
+    # A word of letters only counts as it is written, also if it has other readings.
+    counts = materialize(readings.where("literal").groupBy("part").agg(F.sum("n").alias("times")), "word-counts")
+    total = float(counts.agg(F.sum("times")).first()[0] or 1)
+    fit = F.greatest(F.log(F.col("times") / total), "chance")
+    several = readings.where("reading >= 0").join(counts, "part", "left")
+    chosen = (
+        several.groupBy("token", "word", "reading")
+        .agg((F.first("cost") + F.sum(fit)).alias("score"), F.sort_array(F.collect_list(F.struct("place", "part"))).alias("parts"))
+        .groupBy("token", "word")
+        .agg(F.max_by("parts.part", F.struct("score", -F.col("reading"))).alias("plain"))
+    )
+    return readings.where("reading < 0").select("token", "word", F.array("part").alias("plain")).union(chosen)
 
 
-def _measures(clues: Clues, weights: dict[int, float], text: str) -> tuple[float, float, float]:
-    """What the classifier sees of a text: sum of its clues' weights, their number and its length."""
-    found = [weights[clue] for clue in clues.of(text)]
-    return sum(found), float(len(found)), float(np.log1p(len(text)))
+def _measured(tokens: DataFrame, marks: DataFrame, key: str) -> DataFrame:
+    """What the classifier sees of each text: sum of its distinct clues' weights, their number and its length."""
+    # The first entry stands for the text itself, so that texts without clues stay.
+    own = F.posexplode(F.concat(F.array(F.xxhash64("row")), "tokens")).alias("place", "token")
+    met = tokens.withColumn("row", F.monotonically_increasing_id()).select("row", key, "length", own).join(marks, "token", "left")
+    clues = F.array_distinct(F.flatten(F.collect_list("clues")))
+    found = met.where("place = 0 OR clues IS NOT NULL").groupBy("row").agg(F.first(key).alias(key), F.first("length").alias("length"), clues.alias("found"))
+    weight = F.aggregate(F.array_sort("found.weight"), F.lit(0.0), lambda total, w: total + w)
+    return found.select(key, weight.alias("weight"), F.size("found").cast("double").alias("clues"), "length")
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -198,9 +278,10 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
-    A character model of the whole corpus restores words that are written with
-    digits and symbols, stretched, broken up, or spelled letter by letter, whatever their length; it
-    also decides whether a word is meant as it is written. Clues are restored words
+    Every distinct word of the corpus is restored once if it may be written with
+    digits and symbols, stretched, broken up, or spelled letter by letter, whatever its length:
+    a character model finds its likeliest readings, and the number of times that each is
+    written plainly decides between them. Clues are restored words
     and their beginnings that are much likelier in toxic documents; a logistic regression
     weighs what a text has of them. Both learn from at most ``training_rows`` labelled
     documents. Documents whose id has a CRC-32 divisible by 5 are never among them
@@ -219,40 +300,50 @@ def score_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training_rows)
     )
-    training = rows.join(F.broadcast(known), "doc_id").select("label", "text").distinct().persist()
-    decoder = Decoder(character_model(rows.select("text")))
-
-    counts = _clue_counts(training, decoder)
+    seen = "length double, tokens array<long>"
+    texts = rows.join(F.broadcast(known), "doc_id").select("label", "text").distinct()
+    training = materialize(texts.mapInArrow(_words_of, f"label int, {seen}"), "training")
     sizes = {row["label"]: row["count"] for row in training.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not (n_toxic and n_clean):
+        return rows.select("doc_id", held_out.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+
+    def starts(word: Column) -> Column:
+        return F.array(word, F.concat(F.substring(word, 1, 4), F.lit("-")), F.concat(F.substring(word, 1, 5), F.lit("-")))
+
+    clues = F.flatten(F.transform(F.filter("plain", lambda word: F.length(word) > 2), starts))
+    before = written_stages()
+    spellings = materialize(restored_words(rows.select("text")).select("token", F.array_distinct(clues).alias("clues")), "spellings")
+    release_stages(docs.sparkSession, [path for path in written_stages() if path not in before][:-1])
+
+    each = training.withColumn("row", F.monotonically_increasing_id()).select("row", "label", F.explode("tokens").alias("token"))
+    counts = (
+        each.join(spellings, "token")
+        .select("row", "label", F.explode("clues").alias("clue"))
+        .distinct()
+        .groupBy("clue")
+        .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+    )
     weight = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1)))
-    clues = (
+    weights = (
         counts.where(F.col("toxic") >= min(MIN_TOXIC_DOCS, max(1, n_toxic // 4)))
         .select("clue", weight.alias("weight"))
         .where(F.col("weight") >= float(np.log(MIN_ODDS)))
-        .collect()
     )
-    weights = {row["clue"]: row["weight"] for row in clues}
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_clues = Clues(decoder, frozenset(weights))
-        for batch in text_slices(batches):
-            found = [_measures(known_clues, weights, text or "") for text in batch.column(1).to_pylist()]
-            columns = [batch.column(0), *(pa.array(c, pa.float64()) for c in zip(*found, strict=True))]
-            yield pa.RecordBatch.from_arrays(columns, names=[batch.schema.names[0], "weight", "clues", "length"])
-
-    seen = "weight double, clues double, length double"
-    fitted = np.zeros(4)
-    if n_toxic and n_clean:
-        table = training.mapInArrow(measure, f"label int, {seen}").toArrow()
-        fitted = _fit(np.column_stack([table.column(i).to_numpy() for i in (1, 2, 3)]), table.column(0).to_numpy())
-    training.unpersist()
+    marks = materialize(
+        spellings.select("token", F.explode("clues").alias("clue"))
+        .join(weights, "clue")
+        .groupBy("token")
+        .agg(F.collect_set(F.struct("clue", "weight")).alias("clues")),
+        "marks",
+    )
 
+    table = _measured(training, marks, "label").toArrow()
+    fitted = _fit(np.column_stack([table.column(i).to_numpy() for i in (1, 2, 3)]), table.column(0).to_numpy())
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = rows.mapInArrow(measure, f"doc_id {kind}, {seen}")
+    scored = _measured(rows.mapInArrow(_words_of, f"doc_id {kind}, {seen}"), marks, "doc_id")
     a, b, c, constant = map(float, fitted)
-    chance = 1 / (1 + F.exp(-(F.col("weight") * a + F.col("clues") * b + F.col("length") * c + constant)))
-    score = chance if n_toxic and n_clean else F.lit(0.0)
+    score = 1 / (1 + F.exp(-(F.col("weight") * a + F.col("clues") * b + F.col("length") * c + constant)))
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )

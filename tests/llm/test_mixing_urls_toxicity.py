@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.mixing import mix_sources, temperature
-from quarry.llm.toxicity import LETTERS, N_CHARS, OTHER, Clues, Decoder, score_toxicity
+from quarry.llm.toxicity import LETTERS, N_CHARS, OTHER, Decoder, restored_words, score_toxicity
 from quarry.llm.url_filters import filter_urls
 
 
@@ -71,8 +71,24 @@ def test_entries_count_only_while_active(spark):
     assert {r.page_id: r.entry for r in found if r.blocked} == {1: "bad.example", 3: "bad.example", 4: "ok.example/x"}
 
 
-def test_disguised_words_are_restored():
+def test_disguised_words_are_restored(spark):
     """The words are made up for the test."""
+    stretched = f"st{'u' * 5000}pid"
+    disguised = {
+        "stupid": ["$tupid", "5tup1d", "stuuupid", "s.t.u.p.i.d", "stu.pid", "stu-pid", "s_t_u_p_i_d", "stuupid", stretched, "stupid!!", "s t u p i d", "s t u p 1 d", "5 t u p i d"],
+        "idiot": ["1d10t!!", "1 d 1 0 t"],
+        "the idiot": ["the-idiot"],
+        "good": ["good", "good."],
+    }
+    texts = ["the stupid idiot and the good word"] * 300 + [written.upper() for words in disguised.values() for written in words] + [None, ""]
+    found = restored_words(spark.createDataFrame([(text,) for text in texts], "text string").repartition(4)).collect()
+    plain = {row.word: " ".join(row.plain) for row in found}
+    assert len(found) == len({row.token for row in found}) == len(plain)
+    for meant, words in disguised.items():
+        assert {written[:40]: plain[written] for written in words} == {written[:40]: meant for written in words}
+
+
+def test_readings_equal_trying_every_path():
     counts = np.full((N_CHARS,) * 3, 0.01)
     codes = {char: i for i, char in enumerate(LETTERS)}
     for word in ("stupid", "idiot", "the", "a") * 50:
@@ -80,16 +96,10 @@ def test_disguised_words_are_restored():
         for a, b, d in zip(c, c[1:], c[2:], strict=False):
             counts[a, b, d] += 1
     decoder = Decoder(np.log(counts / counts.sum(axis=2, keepdims=True)))
-    for written in ("$tupid", "5tup1d", "stuuupid", "s.t.u.p.i.d", "stu.pid", "stu-pid", "s_t_u_p_i_d", "stuupid", f"st{'u' * 5000}pid", "STUPID!!"):
-        assert decoder.words(written) == ["stupid"], written
-    assert decoder.words("1d10t!!") == ["idiot"] and decoder.words("the-idiot") == ["the", "idiot"]
-    clues = Clues(decoder)
-    for written in ("S T U P I D", "s t u p 1 d", "5 t u p i d"):
-        assert clues.of(f"a {written} b") >= set(clues["stupid"]), written
-    assert clues.of("1 d 1 0 t") >= set(clues["idiot"])
-
     for written in ("5tup1d", "s.tu-p", "tthhee", "1d1|0t", "a+0", "$$a!!"):
         assert decoder.decode(written) == every_path(decoder, written), written
+        (best, score), *others = decoder.readings(written)
+        assert best == every_path(decoder, written) and all(score >= other for _, other in others)
 
 
 def every_path(decoder, text):
