@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.mixing import mix_sources, temperature
-from quarry.llm.toxicity import LETTERS, N_CHARS, OTHER, Clues, Decoder, score_toxicity
+from quarry.llm.toxicity import LETTERS, N_CHARS, OTHER, Clues, Decoder, character_model, score_toxicity
 from quarry.llm.url_filters import filter_urls
 
 
@@ -92,6 +92,13 @@ def test_disguised_words_are_restored():
         assert decoder.decode(written) == every_path(decoder, written), written
 
 
+def test_a_stretched_word_teaches_the_model_nothing(spark):
+    """The words are made up for the test."""
+    stretched = f"st{'u' * 5000}pid"
+    texts = spark.createDataFrame([("the stupid idiot",)] * 300 + [(stretched,), (None,), ("",), ("a",)], "text string")
+    assert Decoder(character_model(texts)).words(stretched) == ["stupid"]
+
+
 def every_path(decoder, text):
     """The best reading when all paths through the lattice are tried."""
     found = []
