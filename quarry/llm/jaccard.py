@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 # A shingle in more than one of so many documents is frequent: it is the last choice as a key.
 FREQUENT_SHARE = 400
-# Chance that a link's two ends have no key in common.
+# Chance that a link's two ends have no key in common, unless the caller asks for another.
 MISS = 1e-15
 # Tiles hold documents of sizes within a factor, and about so many rows and shingles at most.
 BAND = 4
@@ -74,16 +74,16 @@ def frequent_shingles(texts: DataFrame, n_docs: int) -> np.ndarray:
     return np.sort(often.column(0).to_numpy().view(np.uint64))
 
 
-def _key_count(size: int, rare: int) -> int:
+def _key_count(size: int, rare: int, miss: float) -> int:
     """Keys that a set of ``size`` shingles, ``rare`` of them not frequent, must offer.
 
     All sets are in one order, rare shingles first, both kinds by hash. Of a link's
     union at most a quarter is not shared, so the first size - 0.75 size + 1 always
-    have a shared one. As hashes are random, the first few rare ones nearly always do.
+    have a shared one. As hashes are random, the first few rare ones do but for a chance of ``miss``.
     """
     enough = size - math.ceil(SIMILAR * size / 100) + 1
     unshared = (100 - SIMILAR) / SIMILAR * size / max(rare, 1)
-    return min(enough, math.ceil(math.log(MISS) / math.log(unshared))) if unshared < 0.95 else enough
+    return min(enough, math.ceil(math.log(miss) / math.log(unshared))) if miss and unshared < 0.95 else enough
 
 
 def signature(hashes: np.ndarray) -> bytes:
@@ -97,7 +97,7 @@ def signature(hashes: np.ndarray) -> bytes:
     return np.packbits(bits.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _describe(frequent: np.ndarray):
+def _describe(frequent: np.ndarray, miss: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found, at = shingles(split_words(batch.column(1), lower=True))
@@ -109,7 +109,7 @@ def _describe(frequent: np.ndarray):
             for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
                 own, late = found[a:b], often[a:b]
                 rare = own[~late]
-                n = _key_count(b - a, len(rare)) if b > a else 0
+                n = _key_count(b - a, len(rare), miss) if b > a else 0
                 keys.append(np.concatenate([rare[:n], own[late][: max(0, n - len(rare))]]))
                 bits.append(signature(own) if b > a else b"")
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
@@ -314,12 +314,13 @@ def _open_tiles(grouped: DataFrame) -> DataFrame:
     return grouped.join(dealt, "tile").select("id", "group", F.explode(places).alias("tile"))
 
 
-def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", miss: float = MISS) -> DataFrame:
     """Group documents that are linked, directly or through others, by a Jaccard similarity of 0.75 or more.
 
     One row per row of ``docs``: ``doc_id``, ``n_shingles`` (distinct five-word shingles
     of the text in lower case) and ``component_id`` (smallest id of the group, the own
-    one without links). ``id_col`` holds whole numbers.
+    one without links). ``id_col`` holds whole numbers. A link is missed with a chance of ``miss``
+    at most; with 0 none is, but about a quarter of all shingles become keys.
 
     1. Documents with the same set of shingles become one representative.
     2. Each offers a few keys, and documents of similar size that share a key meet
@@ -338,7 +339,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     frequent = frequent_shingles(rows.select("text"), rows.count())
     described = rows.mapInArrow(
-        _describe(frequent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"
+        _describe(frequent, miss), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"
     )
     sets = materialize(described.withColumn("row", F.monotonically_increasing_id()), "sets")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row"))

@@ -41,11 +41,11 @@ def test_same_as_plain_version(request, name, table):
     assert sorted(map(tuple, operator(docs).collect()), key=repr) == expected
 
 
-@pytest.mark.parametrize("table", ["odd_docs", "documents"])
-def test_near_copies(request, table):
+@pytest.mark.parametrize(("table", "miss"), [("odd_docs", jaccard.MISS), ("documents", jaccard.MISS), ("documents", 0.0)])
+def test_near_copies(request, table, miss):
     docs = request.getfixturevalue(table)
     texts = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
-    found = jaccard_groups(docs).collect()
+    found = jaccard_groups(docs, miss=miss).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == brute.groups(texts)
     assert len(found) == docs.count()
 
