@@ -5,23 +5,24 @@ A basket is every row of one user in a long (user, item[, m]) table, where
 count in bag mode). Support of an itemset S is the sum over users of the
 product of ``m`` over S, so in set mode it is the number of baskets holding S.
 
-Mining is level-wise and never builds a basket array:
-
-* level 2 pairs the rows of each user with an equi-join on ``user`` and the
-  residual ``item1 < item2``; adaptive execution splits a hot user's partition
-  across tasks and the per-pair sums are combined map-side;
-* level k+1 joins each frequent k-set occurrence only to that k-set's
-  candidate extensions (two frequent k-sets sharing their first k-1 items),
-  then checks the new item against the user's rows with an equi-join on
-  (user, item). The work per basket is bounded by its frequent itemsets, not
-  by the square of its size.
-
-Each level's frequent itemsets and their occurrences are checkpointed, which
-keeps plans short and lets a lost executor recompute one level only.
+Mining is level-wise. Only counts are shuffled:
+
+* a basket of up to ``BASKET_ITEMS`` items is one row with its sorted items.
+  An itemset of the basket grows by each of the items after its last one, so
+  the sets of all sizes come from that row without a join on ``user``;
+* items of a larger basket are paired with an equi-join on ``user``, dealt out
+  over several tasks. Its k-sets grow by joining two that share their first
+  k-1 items;
+* only sets whose subsets are frequent grow. The frequent sets are broadcast
+  for that unless there are very many.
+
+Each level's frequent itemsets are written out, which keeps plans short and
+lets a lost executor recompute one level only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -29,12 +30,16 @@ from pyspark.sql import functions as F
 
 from quarry.operators.interactions import popular_items
 from quarry.session import broadcast_checked, materialize
+from quarry.sources.tables import spread
+
+# Most items of a basket that is kept as one row.
+BASKET_ITEMS = 50
 
 # Items of a basket that one task pairs up with all others.
 PART_ITEMS = 2_000
 
-# Largest number of candidate extensions that is broadcast to the occurrences.
-MAX_BROADCAST_CANDIDATES = 1_000_000
+# Sizes after which the sets found in baskets are written out, so that plans stay short.
+LEVELS_AT_ONCE = 4
 
 
 def _names(k: int) -> list[str]:
@@ -68,13 +73,13 @@ def item_support(weighted: DataFrame) -> DataFrame:
 
 def _pair_occurrences(weighted: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     """Every pair of items in each basket. A basket of many items is cut into parts: one side of
-    the join is dealt out over them and the other copied to each, so its pairs come from several tasks."""
+    the join is dealt out over them and the other copied to each, so its pairs come from several tasks. ``w`` is the pair's multiplicity and ``m`` that of ``i2``."""
     sizes = weighted.groupBy("user").agg(F.ceil(F.count("*") / part_items).cast("int").alias("parts"))
     large = materialize(sizes.where("parts > 1"), "large_baskets")
     if large.isEmpty():
         a = weighted.select("user", F.col("item").alias("i1"), F.col("m").alias("w1"))
         b = weighted.select("user", F.col("item").alias("i2"), F.col("m").alias("w2"))
-        return a.join(b, "user").where("i1 < i2").select("user", "i1", "i2", (F.col("w1") * F.col("w2")).alias("w"))
+        return a.join(b, "user").where("i1 < i2").select("user", "i1", "i2", (F.col("w1") * F.col("w2")).alias("w"), F.col("w2").alias("m"))
     parted = weighted.join(broadcast_checked(large), "user", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     part = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int")
     a = parted.select("user", part.alias("part"), F.col("item").alias("i1"), F.col("m").alias("w1"))
@@ -82,7 +87,7 @@ def _pair_occurrences(weighted: DataFrame, part_items: int = PART_ITEMS) -> Data
     b = parted.select(F.col("user").alias("u2"), copies, F.col("item").alias("i2"), F.col("m").alias("w2"))
     same = (F.col("user") == F.col("u2")) & (F.col("part") == F.col("p2"))
     joined = a.join(b, same & (F.col("i1") < F.col("i2")))
-    return joined.select("user", "i1", "i2", (F.col("w1") * F.col("w2")).alias("w"))
+    return joined.select("user", "i1", "i2", (F.col("w1") * F.col("w2")).alias("w"), F.col("w2").alias("m"))
 
 
 def _count(occ: DataFrame, k: int, min_support: int) -> DataFrame:
@@ -105,25 +110,44 @@ def prune_candidates(candidates: DataFrame, frequent: DataFrame, k: int) -> Data
     cannot grow with size). The subsets dropping the last two items are the
     two joined sets, so only the others are checked, each with a semi-join on
     the frequent k-sets."""
+    return _with_frequent_subsets(candidates, frequent, k, range(k - 1))
+
+
+def _with_frequent_subsets(rows: DataFrame, frequent: DataFrame, k: int, dropped: Iterable[int]) -> DataFrame:
+    """Rows of i1..ik and ``nxt`` whose k-subset without the item at each position in ``dropped`` is frequent."""
     cols = _names(k)
-    out = candidates
-    for j in range(k - 1):
+    for j in dropped:
         rest = [c for i, c in enumerate(cols) if i != j] + ["nxt"]
         probe = frequent.select(*[F.col(c).alias(f"s_{n}") for n, c in enumerate(cols)])
         cond = reduce(lambda a, b: a & b, [F.col(r) == F.col(f"s_{n}") for n, r in enumerate(rest)])
-        out = out.join(probe, cond, "left_semi")
-    return out
+        rows = rows.join(probe, cond, "left_semi")
+    return rows
+
 
+def _basket_rows(weighted: DataFrame) -> DataFrame:
+    """One row per basket: ``rest``, its items in ascending order with their multiplicities, and ``w``, which is 1."""
+    rest = F.array_sort(F.collect_list(F.struct("item", "m"))).alias("rest")
+    return weighted.groupBy("user").agg(rest).select(F.lit(1).cast("long").alias("w"), "rest")
 
-def _extend(occ: DataFrame, candidates: DataFrame, n_candidates: int, weighted: DataFrame, k: int) -> DataFrame:
+
+def _grow(sets: DataFrame, k: int) -> DataFrame:
+    """Each k-set of a basket with each of the basket's items after it as ``nxt``; ``rest`` holds the items after that."""
     cols = _names(k)
-    # Candidates derive from the frequent k-sets only; their counted size decides the broadcast.
-    if n_candidates <= MAX_BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    ext = occ.join(candidates, cols)
-    member = weighted.select("user", F.col("item").alias("nxt"), F.col("m").alias("m_new"))
-    ext = ext.join(member, ["user", "nxt"])
-    return ext.select("user", *cols, F.col("nxt").alias(f"i{k + 1}"), (F.col("w") * F.col("m_new")).alias("w"))
+    grown = sets.select(*cols, "w", "rest", F.posexplode("rest").alias("at", "new"))
+    if k:
+        grown = grown.where(F.col("new.item") > F.col(cols[-1]))
+    return grown.select(
+        *cols, F.col("new.item").alias("nxt"), (F.col("w") * F.col("new.m")).alias("w"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+    )
+
+
+def _grow_joined(sets: DataFrame, k: int) -> DataFrame:
+    """What :func:`_grow` does, for baskets whose k-sets are rows with their ``user``."""
+    prefix, last = _names(k)[:-1], f"i{k}"
+    others = sets.select("user", *prefix, F.col(last).alias("nxt"), F.col("m").alias("m_new"))
+    pairs = sets.drop("m").join(others, ["user", *prefix]).where(F.col("nxt") > F.col(last))
+    return pairs.select("user", *prefix, last, "nxt", (F.col("w") * F.col("m_new")).alias("w"), F.col("m_new").alias("m"))
 
 
 def _as_itemsets(freq: DataFrame, k: int) -> DataFrame:
@@ -131,14 +155,15 @@ def _as_itemsets(freq: DataFrame, k: int) -> DataFrame:
 
 
 def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | None = 4,
-                      prune_items: bool = True, stored: bool = False) -> DataFrame:
+                      prune_items: bool = True, stored: bool = False, basket_items: int = BASKET_ITEMS) -> DataFrame:
     """Itemsets of size 2..``max_k`` (no limit with ``None``) with support >= ``min_support``.
 
     ``weighted`` is (user, item, m). ``prune_items`` applies the Apriori
     property, which is exact whenever support cannot grow with size (set
     mode): single items below ``min_support`` are dropped before pairing and
     candidates with an infrequent subset are dropped before counting. Bag mode
-    passes ``False`` and counts every candidate. ``stored`` says that ``weighted``
+    passes ``False`` and counts every candidate. Baskets of more than ``basket_items``
+    items are joined instead of being kept as one row. ``stored`` says that ``weighted``
     is a written table of mostly frequent items, which is then read as it is. Returns (k int,
     items array<string>, support bigint), items ascending in code-point order; every
     level is a written table.
@@ -150,28 +175,39 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
             base = base.join(keep, "item", "left_semi")
         base = materialize(base.select("user", "item", "m"), "itemset_base")
 
-    # Level 2 pairs are recomputed rather than stored: a heavy basket yields
-    # many pairs and recomputing the self-join is cheaper than writing them.
-    occ_all = _pair_occurrences(base)
-    freq = materialize(_count(occ_all, 2, min_support), "itemsets_2")
-    levels = [_as_itemsets(freq, 2)]
-    k = 2
-    while max_k is None or k < max_k:
-        occ = occ_all.join(freq.select(*_names(k)), _names(k), "left_semi")
-        candidates = extension_candidates(freq, k)
-        if prune_items:
-            candidates = prune_candidates(candidates, freq, k)
-        candidates = materialize(candidates, f"candidates_{k + 1}")
-        n_candidates = candidates.count()
-        if n_candidates == 0:
+    base = base.where("user IS NOT NULL AND item IS NOT NULL")
+    sizes = base.groupBy("user").count()
+    large = materialize(sizes.where(F.col("count") > basket_items).select("user"), "large_baskets")
+    if large.isEmpty():
+        small, joined = base, None
+    else:
+        users = broadcast_checked(large)
+        small, joined = base.join(users, "user", "left_anti"), _pair_occurrences(base.join(users, "user", "left_semi"))
+    sets = _grow(spread(materialize(_basket_rows(small), "baskets")), 0).withColumnRenamed("nxt", "i1")
+    sets = _grow(sets, 1).withColumnRenamed("nxt", "i2")
+
+    k, levels, found = 2, [], [sets] if joined is None else [sets, joined]
+    while True:
+        counted = reduce(DataFrame.unionByName, [rows.select(*_names(k), "w") for rows in found])
+        freq = materialize(_count(counted, k, min_support), f"itemsets_{k}")
+        levels.append(_as_itemsets(freq, k))
+        if k == max_k or freq.isEmpty():
             break
-        occ_all = _extend(occ, candidates, n_candidates, base, k)
+        frequent = broadcast_checked(freq.select(*_names(k)))
+        sets = sets.join(frequent, _names(k), "left_semi")
+        if k % LEVELS_AT_ONCE == 0:
+            sets = spread(materialize(sets, f"occurrences_{k}"))
+        grown = [_grow(sets, k)]
+        if joined is not None:
+            joined = materialize(joined.join(frequent, _names(k), "left_semi"), f"joined_{k}")
+            grown.append(_grow_joined(joined, k))
+        # A candidate joins two frequent sets that differ in their last item; the first of them is known to be frequent.
+        grown = [_with_frequent_subsets(rows, frequent, k, [k - 1]) for rows in grown]
+        if prune_items:
+            grown = [prune_candidates(rows, frequent, k) for rows in grown]
+        found = [rows.withColumnRenamed("nxt", f"i{k + 1}") for rows in grown]
+        sets, joined = found[0], found[1] if joined is not None else None
         k += 1
-        if k != max_k:
-            # Written once, they serve both the count and the next extension.
-            occ_all = materialize(occ_all, f"occurrences_{k}")
-        freq = materialize(_count(occ_all, k, min_support), f"itemsets_{k}")
-        levels.append(_as_itemsets(freq, k))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -1,6 +1,8 @@
 """Basket analysis on small hand-built baskets and brute-force checks."""
 
 import itertools
+import os
+import time
 from collections import Counter
 
 import duckdb
@@ -80,6 +82,16 @@ def test_a_stored_table_gives_the_same_itemsets(spark):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, fresh.collect())) and fresh.count() == 50
 
 
+@pytest.mark.parametrize("prune_items", [True, False])
+def test_large_baskets_are_joined_to_the_same_itemsets(spark, prune_items):
+    rows = [(f"u{u}", f"i{i}", 1 if prune_items else 1 + (u * i) % 3) for u in range(14) for i in range(8) if (u + i) % 5 and i <= u]
+    weighted = spark.createDataFrame(rows, "user string, item string, m long")
+    found = [
+        sorted(map(tuple, its.frequent_itemsets(weighted, 3, 4, prune_items=prune_items, basket_items=n).collect())) for n in (50, 4)
+    ]
+    assert found[0] == found[1] and max(k for k, _, _ in found[0]) == 4
+
+
 def test_strings_sort_by_code_point(spark):
     rows = [(str(u), x) for u in range(12) for x in ["9", "10", "B0X", "B0X "]]
     pruned = ix.prune_interactions(ix.distinct_pairs(_rows(spark, rows)), 10, 4)
@@ -227,3 +239,23 @@ def test_recommendations_equal_a_search_of_every_basket(spark, sf001):
         expected.update((user, r.consequent) for r in rules if items.issuperset(r.antecedent) and r.consequent not in items)
     got = {(r.user, r.item): r.rules for r in baskets.basket_recommendations(spark, sf001).collect()}
     assert got and got == expected
+
+
+def _shuffle_bytes(spark):
+    """Size of the shuffle files that Spark keeps."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = [os.path.join(at, f) for top in folders for at, _, names in os.walk(top) for f in names if f.startswith("shuffle_")]
+    return sum(os.path.getsize(f) for f in files if os.path.exists(f))
+
+
+@pytest.mark.parametrize("name", ["association_rules"])
+def test_mining_leaves_few_shuffle_files(spark, tmp_path, name):
+    rows = [(f"u{u}", f"i{(u * 7 + i * i) % 40}", 1.0, "0") for u in range(2000) for i in range(12)]
+    data = str(tmp_path)
+    spark.createDataFrame(rows, "user string, item string, ratings double, timestamp string").write.parquet(data + "/purchases.parquet")
+    before = _shuffle_bytes(spark)
+    result = getattr(baskets, name)(spark, data)
+    deadline = time.time() + 10
+    while (left := _shuffle_bytes(spark) - before) > 500_000 and time.time() < deadline:
+        time.sleep(0.2)
+    assert left <= 500_000 and not result.isEmpty()
