@@ -248,7 +248,13 @@ def _shuffle_bytes(spark):
     return sum(os.path.getsize(f) for f in files if os.path.exists(f))
 
 
-@pytest.mark.parametrize("name", ["association_rules", "association_rules_bag", "basket_recommendations", "frequent_itemsets"])
+@pytest.mark.parametrize("name", [
+    "association_rules",
+    "association_rules_bag",
+    "basket_recommendations",
+    "frequent_itemsets",
+    "frequent_itemsets_all_levels",
+])
 def test_mining_leaves_few_shuffle_files(spark, tmp_path, name):
     rows = [(f"u{u}", f"i{(u * 7 + i * i) % 40}", 1.0, "0") for u in range(2000) for i in range(12)]
     data = str(tmp_path)
