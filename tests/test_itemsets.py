@@ -259,6 +259,7 @@ def _shuffle_bytes(spark):
     "member_item_support",
     "rule_metrics",
     "rule_report",
+    "rule_report_bag",
 ])
 def test_mining_leaves_few_shuffle_files(spark, tmp_path, name):
     rows = [(f"u{u}", f"i{(u * 7 + i * i) % 40}", 1.0, "0") for u in range(2000) for i in range(12)]
