@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import interactions as ix
 from quarry.operators import itemsets as its
 from quarry.plans import baskets
+from quarry.session import materialize
 
 
 def _rows(spark, pairs):
@@ -271,3 +272,13 @@ def test_mining_leaves_few_shuffle_files(spark, tmp_path, name):
     while (left := _shuffle_bytes(spark) - before) > 500_000 and time.time() < deadline:
         time.sleep(0.2)
     assert left <= 500_000 and not result.isEmpty()
+
+
+def test_a_written_table_keeps_no_shuffle_files(spark):
+    before = _shuffle_bytes(spark)
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("x")).repartition(4, "x")
+    table = materialize(rows, "shuffled")
+    deadline = time.time() + 5
+    while (left := _shuffle_bytes(spark) - before) > 100_000 and time.time() < deadline:
+        time.sleep(0.2)
+    assert left <= 100_000 and table.count() == 300_000
