@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import broadcast_checked, materialize
 
 
 def distinct_pairs(df: DataFrame, user: str = "user", item: str = "item") -> DataFrame:
@@ -50,11 +50,12 @@ def active_users(pairs: DataFrame, popular: DataFrame, min_count: int, count_nam
 
 def prune_interactions(pairs: DataFrame, min_item: int, min_user: int) -> DataFrame:
     """Rows of popular items held by active users, after one pass of each test."""
-    popular = popular_items(pairs, min_item)
+    # Items are few beside their pairs: as a broadcast they spare a shuffle of all pairs.
+    popular = broadcast_checked(materialize(popular_items(pairs, min_item).select("item"), "popular"))
     users = active_users(pairs, popular, min_user)
     return (
         pairs.where(F.col("user").isNotNull())
-        .join(popular.select("item"), "item", "left_semi")
+        .join(popular, "item", "left_semi")
         .join(users.select("user"), "user", "left_semi")
     )
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.interactions import popular_items
-from quarry.session import broadcast_checked, materialize
+from quarry.session import broadcast_checked, materialize, release_tables
 from quarry.sources.tables import spread
 
 # Most items of a basket that is kept as one row.
@@ -60,8 +60,8 @@ def bag_prune(rows: DataFrame, min_item: int = 10, min_user: int = 5) -> DataFra
     ``min_user`` rows of popular items. Returns (user, item, m) with m the
     number of kept rows of the pair."""
     kept = rows.select("user", "item").where(F.col("item").isNotNull())
-    popular = popular_items(kept, min_item, "n_rows")
-    onpop = kept.where(F.col("user").isNotNull()).join(popular.select("item"), "item", "left_semi")
+    popular = broadcast_checked(materialize(popular_items(kept, min_item).select("item"), "popular"))
+    onpop = kept.where(F.col("user").isNotNull()).join(popular, "item", "left_semi")
     users = onpop.groupBy("user").count().where(F.col("count") >= min_user).select("user")
     return onpop.join(users, "user", "left_semi").groupBy("user", "item").agg(F.count(F.lit(1)).alias("m"))
 
@@ -168,12 +168,13 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
     items array<string>, support bigint), items ascending in code-point order; every
     level is a written table.
     """
-    base = weighted.select("user", "item", "m")
+    base, scratch = weighted.select("user", "item", "m"), []
     if not stored:
         if prune_items:
             keep = item_support(weighted).where(F.col("support") >= min_support).select("item")
             base = base.join(keep, "item", "left_semi")
         base = materialize(base.select("user", "item", "m"), "itemset_base")
+        scratch.append(base)
 
     base = base.where("user IS NOT NULL AND item IS NOT NULL")
     sizes = base.groupBy("user").count()
@@ -183,7 +184,9 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
     else:
         users = broadcast_checked(large)
         small, joined = base.join(users, "user", "left_anti"), _pair_occurrences(base.join(users, "user", "left_semi"))
-    sets = _grow(spread(materialize(_basket_rows(small), "baskets")), 0).withColumnRenamed("nxt", "i1")
+    rows = materialize(_basket_rows(small), "baskets")
+    scratch.append(rows)
+    sets = _grow(spread(rows), 0).withColumnRenamed("nxt", "i1")
     sets = _grow(sets, 1).withColumnRenamed("nxt", "i2")
 
     k, levels, found = 2, [], [sets] if joined is None else [sets, joined]
@@ -196,10 +199,12 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
         frequent = broadcast_checked(freq.select(*_names(k)))
         sets = sets.join(frequent, _names(k), "left_semi")
         if k % LEVELS_AT_ONCE == 0:
-            sets = spread(materialize(sets, f"occurrences_{k}"))
+            scratch.append(materialize(sets, f"occurrences_{k}"))
+            sets = spread(scratch[-1])
         grown = [_grow(sets, k)]
         if joined is not None:
             joined = materialize(joined.join(frequent, _names(k), "left_semi"), f"joined_{k}")
+            scratch.append(joined)
             grown.append(_grow_joined(joined, k))
         # A candidate joins two frequent sets that differ in their last item; the first of them is known to be frequent.
         grown = [_with_frequent_subsets(rows, frequent, k, [k - 1]) for rows in grown]
@@ -208,6 +213,7 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
         found = [rows.withColumnRenamed("nxt", f"i{k + 1}") for rows in grown]
         sets, joined = found[0], found[1] if joined is not None else None
         k += 1
+    release_tables(*scratch)
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -295,12 +301,16 @@ def recommend_items(baskets: DataFrame, rules: DataFrame, support: DataFrame, an
     pending = rules.join(ordered, "rule").select(
         "consequent", "confidence", "interest", F.col("by_support.item").alias("items"), F.col("by_support.item")[0].alias("item")
     )
-    found = baskets.select("user", "item").join(pending, "item")
+    found = materialize(baskets.select("user", "item").join(pending, "item"), "found")
     for at in range(1, antecedent_size):
-        found = found.withColumn("item", F.col("items")[at]).join(baskets.select("user", "item"), ["user", "item"], "left_semi")
+        fewer = found.withColumn("item", F.col("items")[at]).join(baskets.select("user", "item"), ["user", "item"], "left_semi")
+        before, found = found, materialize(fewer, "found")
+        release_tables(before)
     lacking = found.withColumn("item", F.col("consequent")).join(baskets.select("user", "item"), ["user", "item"], "left_anti")
     best = lacking.groupBy("user", "item").agg(
         F.count("*").alias("rules"), F.max("confidence").alias("confidence"), F.max("interest").alias("interest")
     )
+    best = materialize(best, "suggested")
+    release_tables(found)
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("confidence"), "item"))
     return best.select("user", "item", rank.alias("rank"), "rules", "confidence", "interest")

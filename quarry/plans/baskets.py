@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import families as fm
 from quarry.operators import interactions as ix
 from quarry.operators import itemsets as its
-from quarry.session import materialize, new_output_dir
+from quarry.session import materialize, new_output_dir, release_tables
 from quarry.sources.sinks import number_lines, write_numbered_report
 from quarry.sources.tables import read_interactions
 
@@ -74,10 +74,27 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return its.item_support(its.set_weights(pruned_baskets(spark, data_dir)))
 
 
+def _weights(spark: SparkSession, data_dir: str, bag: bool) -> DataFrame:
+    """The pruned baskets as a written table of (user, item, m)."""
+    if bag:
+        return materialize(its.bag_prune(_purchases(spark, data_dir), MIN_ITEM_PAIRS, MIN_USER_ITEMS), "weights")
+    pairs = _pairs(spark, data_dir)
+    pruned = ix.prune_interactions(pairs, MIN_ITEM_PAIRS, MIN_USER_ITEMS)
+    weighted = materialize(its.set_weights(pruned, distinct=False), "weights")
+    release_tables(pairs)
+    return weighted
+
+
+def _itemsets(weighted: DataFrame, bag: bool, max_k: int | None = RULE_SIZE) -> DataFrame:
+    """Frequent itemsets of a written table of baskets, which is deleted."""
+    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, max_k, prune_items=not bag, stored=True)
+    release_tables(weighted)
+    return sets
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str, max_k: int | None = RULE_SIZE) -> DataFrame:
     """Set-mode itemsets of size 2..4 held by at least 10 baskets."""
-    weighted = its.set_weights(pruned_baskets(spark, data_dir))
-    return its.frequent_itemsets(weighted, MIN_SUPPORT, max_k)
+    return _itemsets(_weights(spark, data_dir, bag=False), False, max_k)
 
 
 def frequent_itemsets_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +102,9 @@ def frequent_itemsets_all_levels(spark: SparkSession, data_dir: str) -> DataFram
     return frequent_itemsets(spark, data_dir, max_k=None)
 
 
-def _bag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return its.bag_prune(_purchases(spark, data_dir), MIN_ITEM_PAIRS, MIN_USER_ITEMS)
-
-
 def frequent_itemsets_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag-mode itemsets: repeated rows multiply support; candidates are not subset-pruned."""
-    return its.frequent_itemsets(_bag_weights(spark, data_dir), MIN_SUPPORT, RULE_SIZE, prune_items=False)
+    return _itemsets(_weights(spark, data_dir, bag=True), True)
 
 
 def candidate_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,35 +119,30 @@ def itemset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support of each item occurring in a frequent 4-itemset."""
-    weighted = materialize(its.set_weights(pruned_baskets(spark, data_dir), distinct=False), "weights")
+    weighted = _weights(spark, data_dir, bag=False)
     sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, stored=True)
     return its.member_item_support(sets, its.item_support(weighted), RULE_SIZE)
 
 
-def _rule_metrics(weighted: DataFrame, prune_items: bool) -> DataFrame:
-    weighted = materialize(weighted, "weights")
-    n_baskets = weighted.select("user").distinct().count()
-    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=prune_items, stored=True)
-    return its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE)
-
-
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and interest of every 3-to-1 rule of each frequent 4-itemset."""
-    return _rule_metrics(its.set_weights(pruned_baskets(spark, data_dir)), True)
+    return _metrics(_weights(spark, data_dir, bag=False), bag=False)[0]
 
 
-def _weights(spark: SparkSession, data_dir: str, bag: bool) -> DataFrame:
-    if bag:
-        return materialize(_bag_weights(spark, data_dir), "weights")
-    return materialize(its.set_weights(pruned_baskets(spark, data_dir), distinct=False), "weights")
+def _metrics(weighted: DataFrame, bag: bool) -> tuple[DataFrame, DataFrame]:
+    """Metrics of all rules and the itemsets that they come from."""
+    n_baskets = weighted.select("user").distinct().count()
+    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=not bag, stored=True)
+    return its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE), sets
 
 
 def _rules(weighted: DataFrame, bag: bool) -> tuple[DataFrame, DataFrame]:
-    n_baskets = weighted.select("user").distinct().count()
-    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=not bag, stored=True)
-    metrics = its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE)
+    """The accepted rules and the number of itemsets of each size, both written out."""
+    metrics, sets = _metrics(weighted, bag)
     rules = materialize(its.association_rules(metrics, MIN_CONFIDENCE, MIN_INTEREST), "rules")
-    return rules, its.itemset_counts(sets, 2, RULE_SIZE)
+    counts = materialize(its.itemset_counts(sets, 2, RULE_SIZE), "itemset_counts")
+    release_tables(sets)
+    return rules, counts
 
 
 def rule_report_lines(rules: DataFrame, counts: DataFrame) -> DataFrame:
@@ -174,9 +182,11 @@ def write_rule_report(rules: DataFrame, counts: DataFrame, path: str) -> DataFra
 
 
 def _job(spark: SparkSession, data_dir: str, bag: bool, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    rules, counts = _rules(_weights(spark, data_dir, bag), bag)
+    weighted = _weights(spark, data_dir, bag)
+    rules, counts = _rules(weighted, bag)
+    release_tables(weighted)
     out = out_dir or new_output_dir(spark, "rule-report-bag" if bag else "rule-report")
-    report = write_rule_report(rules, materialize(counts, "itemset_counts"), out)
+    report = write_rule_report(rules, counts, out)
     return rules, report
 
 

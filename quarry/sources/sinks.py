@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize, new_output_dir
+from quarry.session import materialize, new_output_dir, shuffles_deleted
 
 
 def number_lines(df: DataFrame, order: list[Column | str], name: str = "line_no") -> DataFrame:
@@ -52,7 +52,8 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
     if set(_part_names(df.sparkSession, path)) - {"part-00000.txt"}:
         raise FileExistsError(f"{path} holds part files of another output")
     parts = new_output_dir(df.sparkSession, "lines")
-    out.write.option("compression", "none").text(parts)
+    with shuffles_deleted(df.sparkSession):
+        out.write.option("compression", "none").text(parts)
     _join_files(df.sparkSession, parts, f"{path.rstrip('/')}/part-00000.txt")
 
 
@@ -65,7 +66,10 @@ def _part_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _join_files(spark: SparkSession, parts: str, target: str) -> None:
-    """Append the part files in ``parts`` to one new file in the order of their names, then delete ``parts``."""
+    """Move the lines of the part files in ``parts`` to one new file in the order of their names.
+
+    Each part is deleted once it is copied, so that the lines are not on disk twice. ``parts`` goes last.
+    """
     hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
     source, path = hadoop.fs.Path(parts), hadoop.fs.Path(target)
     store = source.getFileSystem(conf)
@@ -77,6 +81,7 @@ def _join_files(spark: SparkSession, parts: str, target: str) -> None:
                 hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
             finally:
                 part.close()
+            store.delete(hadoop.fs.Path(source, name), False)
     finally:
         out.close()
     store.delete(source, True)

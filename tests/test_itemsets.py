@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import interactions as ix
 from quarry.operators import itemsets as its
 from quarry.plans import baskets
-from quarry.session import materialize
+from quarry.session import materialize, written_stages
 
 
 def _rows(spark, pairs):
@@ -274,6 +274,21 @@ def test_mining_leaves_few_shuffle_files(spark, tmp_path, name):
     assert left <= 500_000 and not result.isEmpty()
 
 
+def _left_tables(spark, tmp_path, name):
+    """Kinds of intermediate tables that a query leaves behind, and whether it has rows."""
+    rows = [(f"u{u}", f"i{(u * 7 + i * i) % 40}", 1.0, "0") for u in range(300) for i in range(12)]
+    data = str(tmp_path)
+    spark.createDataFrame(rows, "user string, item string, ratings double, timestamp string").write.parquet(data + "/purchases.parquet")
+    before = set(written_stages())
+    found = not getattr(baskets, name)(spark, data).isEmpty()
+    return {path.rsplit("/stage-", 1)[1].rsplit("-", 1)[0] for path in written_stages() if path not in before}, found
+
+
+def test_the_bag_job_deletes_what_it_mined_from(spark, tmp_path):
+    left, found = _left_tables(spark, tmp_path, "association_rules_bag")
+    assert found and not left & {"weights", "baskets", "itemsets_2", "itemsets_3", "itemsets_4"}
+
+
 def test_a_written_table_keeps_no_shuffle_files(spark):
     before = _shuffle_bytes(spark)
     rows = spark.range(300_000).select(F.xxhash64("id").alias("x")).repartition(4, "x")
