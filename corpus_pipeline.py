@@ -14,6 +14,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.exact_dedup import deduplicate
 from quarry.llm.jaccard import jaccard_groups
@@ -54,20 +55,25 @@ def _stage(function: Stage) -> Stage:
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number of its own for each row, as ids may be missing or shared, and the name of that column.
+    """``docs`` with a number of its own for each row, and the name of that column.
 
-    The table is written out so that the numbers stay the same.
+    Ids are such numbers unless one is missing or shared. Only then are rows numbered anew, and
+    the table is written out so that the numbers stay the same.
     """
+    if isinstance(docs.select("doc_id").schema[0].dataType, T.IntegralType):
+        unfit = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+        if unfit.isEmpty():
+            return docs, "doc_id"
     row, names = "row_number", {column.lower() for column in docs.columns}
     while row in names:
         row += "_"
     return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
-def _without(rows: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
-    """Numbered ``rows`` but for those whose number is in ``dropped``; the numbers are taken off."""
+def _without(docs: DataFrame, rows: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` but for those whose number is in ``dropped``, with the columns of ``docs``."""
     numbers = broadcast_checked(materialize(dropped.select(row), "dropped"))
-    return rows.join(numbers, row, "left_anti").drop(row)
+    return rows.join(numbers, row, "left_anti").select(*(F.col(f"`{column}`") for column in docs.columns))
 
 
 def _all_but_first(rows: DataFrame, row: str, groups: DataFrame, group: str) -> DataFrame:
@@ -86,21 +92,21 @@ def _all_but_first(rows: DataFrame, row: str, groups: DataFrame, group: str) ->
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves."""
     rows, row = _numbered(docs)
-    return _without(rows, row, quality_rules(rows, id_col=row).where("NOT kept").select(F.col("doc_id").alias(row)))
+    return _without(docs, rows, row, quality_rules(rows, id_col=row).where("NOT kept").select(F.col("doc_id").alias(row)))
 
 
 @_stage
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
     rows, row = _numbered(docs)
-    return _without(rows, row, _all_but_first(rows, row, deduplicate(rows, fresh_index(spark), id_col=row), "keep_id"))
+    return _without(docs, rows, row, _all_but_first(rows, row, deduplicate(rows, fresh_index(spark), id_col=row), "keep_id"))
 
 
 @_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     rows, row = _numbered(docs)
-    return _without(rows, row, _all_but_first(rows, row, jaccard_groups(rows, id_col=row), "component_id"))
+    return _without(docs, rows, row, _all_but_first(rows, row, jaccard_groups(rows, id_col=row), "component_id"))
 
 
 @_stage

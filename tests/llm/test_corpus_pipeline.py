@@ -80,3 +80,13 @@ def test_a_stage_keeps_what_its_input_reads(spark):
     docs = spark.createDataFrame([(1, text("a"), "s"), (2, text("b"), "s"), (3, "short", "s")], "doc_id long, text string, source string")
     good = pipeline.keep_good_text(spark, docs, "")
     assert pipeline.drop_exact_copies(spark, good, "").count() == 2 and good.count() == 2
+
+
+def test_rows_with_ids_of_their_own_are_not_written_out_again(spark):
+    def numbered(ids):
+        docs = spark.createDataFrame([(i, text(f"a{n}-"), "s") for n, i in enumerate(ids)], "doc_id long, text string, source string")
+        before = set(written_stages())
+        assert pipeline.keep_good_text(spark, docs, "").count() == len(ids)
+        return sum("stage-numbered" in path for path in written_stages() if path not in before)
+
+    assert [numbered(ids) for ids in ([1, 2, 3], [1, 2, 2], [1, 2, None])] == [0, 1, 1]
