@@ -289,6 +289,14 @@ def test_the_bag_job_deletes_what_it_mined_from(spark, tmp_path):
     assert found and not left & {"weights", "baskets", "itemsets_2", "itemsets_3", "itemsets_4"}
 
 
+@pytest.mark.parametrize("name", [
+    "frequent_itemsets",
+])
+def test_mining_deletes_its_working_tables(spark, tmp_path, name):
+    left, found = _left_tables(spark, tmp_path, name)
+    assert found and not left & {"baskets", "distinct_pairs", "found", "itemset_base"}
+
+
 def test_a_written_table_keeps_no_shuffle_files(spark):
     before = _shuffle_bytes(spark)
     rows = spark.range(300_000).select(F.xxhash64("id").alias("x")).repartition(4, "x")
