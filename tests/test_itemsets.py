@@ -294,6 +294,7 @@ def test_the_bag_job_deletes_what_it_mined_from(spark, tmp_path):
     "basket_recommendations",
     "frequent_itemsets_all_levels",
     "frequent_itemsets_bag",
+    "itemset_counts",
 ])
 def test_mining_deletes_its_working_tables(spark, tmp_path, name):
     left, found = _left_tables(spark, tmp_path, name)
