@@ -296,6 +296,7 @@ def test_the_bag_job_deletes_what_it_mined_from(spark, tmp_path):
     "frequent_itemsets_bag",
     "itemset_counts",
     "member_item_support",
+    "rule_metrics",
 ])
 def test_mining_deletes_its_working_tables(spark, tmp_path, name):
     left, found = _left_tables(spark, tmp_path, name)
