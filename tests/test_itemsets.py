@@ -298,6 +298,7 @@ def test_the_bag_job_deletes_what_it_mined_from(spark, tmp_path):
     "member_item_support",
     "rule_metrics",
     "rule_report",
+    "rule_report_bag",
 ])
 def test_mining_deletes_its_working_tables(spark, tmp_path, name):
     left, found = _left_tables(spark, tmp_path, name)
