@@ -52,11 +52,12 @@ def prune_interactions(pairs: DataFrame, min_item: int, min_user: int) -> DataFr
     """Rows of popular items held by active users, after one pass of each test."""
     # Items are few beside their pairs: as a broadcast they spare a shuffle of all pairs.
     popular = broadcast_checked(materialize(popular_items(pairs, min_item).select("item"), "popular"))
-    users = active_users(pairs, popular, min_user)
+    # Written out, so that what was shuffled to count is deleted before the pairs are.
+    users = broadcast_checked(materialize(active_users(pairs, popular, min_user).select("user"), "active"))
     return (
         pairs.where(F.col("user").isNotNull())
         .join(popular, "item", "left_semi")
-        .join(users.select("user"), "user", "left_semi")
+        .join(users, "user", "left_semi")
     )
 
 

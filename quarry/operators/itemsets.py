@@ -284,7 +284,44 @@ def association_rules(metrics: DataFrame, min_confidence: float = 0.05, min_inte
     return metrics.where((F.col("confidence") > min_confidence) & (F.col("interest") > min_interest))
 
 
-def recommend_items(baskets: DataFrame, rules: DataFrame, support: DataFrame, antecedent_size: int = 3) -> DataFrame:
+def _ranked(suggested: DataFrame) -> DataFrame:
+    """One row per shopper and item of (user, item, confidence, interest) rows, one for each rule, with the item's rank."""
+    best = suggested.groupBy("user", "item").agg(
+        F.count("*").alias("rules"), F.max("confidence").alias("confidence"), F.max("interest").alias("interest")
+    )
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("confidence"), "item"))
+    return best.select("user", "item", rank.alias("rank"), "rules", "confidence", "interest")
+
+
+def _implied_in_rows(baskets: DataFrame, implied: DataFrame, size: int) -> DataFrame:
+    """What ``implied`` suggests to baskets that are kept as one row: their item sets grow along its antecedents."""
+    cols = _names(size)
+    held = baskets.groupBy("user").agg(F.array_sort(F.collect_list("item")).alias("held"))
+    sets = held.select("user", "held", F.posexplode("held").alias("at", "i1"))
+    for k in range(1, size):
+        if k > 1:
+            sets = sets.join(broadcast_checked(implied.select(*cols[:k]).distinct()), cols[:k], "left_semi")
+        later = F.slice("held", F.col("at") + 2, F.size("held"))
+        sets = sets.select("user", "held", *cols[:k], F.col("at").alias("before"), F.posexplode(later).alias("step", cols[k]))
+        sets = sets.withColumn("at", F.col("before") + F.col("step") + 1).drop("before", "step")
+    found = sets.join(broadcast_checked(implied), cols)
+    return found.select("user", "held", F.inline("consequents")).where(~F.array_contains("held", F.col("item"))).drop("held")
+
+
+def _implied_by_joins(baskets: DataFrame, implied: DataFrame, support: DataFrame, size: int) -> DataFrame:
+    """What ``implied`` suggests to large baskets. Each antecedent first meets the shoppers of its
+    rarest item; its other items are then looked up one after another, so baskets are never gathered."""
+    cols = _names(size)
+    items = implied.select(*cols, F.explode(F.array(*cols)).alias("item")).join(support, "item", "left")
+    ordered = items.groupBy(*cols).agg(F.array_sort(F.collect_list(F.struct("support", "item"))).alias("by_support"))
+    found = baskets.join(ordered.withColumn("item", F.col("by_support.item")[0]), "item")
+    for at in range(1, size):
+        found = found.withColumn("item", F.col("by_support.item")[at]).join(baskets, ["user", "item"], "left_semi")
+    return found.join(implied, cols).select("user", F.inline("consequents")).join(baskets, ["user", "item"], "left_anti")
+
+
+def recommend_items(baskets: DataFrame, rules: DataFrame, support: DataFrame, antecedent_size: int = 3,
+                    basket_items: int = BASKET_ITEMS) -> DataFrame:
     """(user, item, rank, rules, confidence, interest): what the rules suggest to each shopper.
 
     ``baskets`` has distinct (user, item) pairs. A rule suggests its consequent to
@@ -292,25 +329,18 @@ def recommend_items(baskets: DataFrame, rules: DataFrame, support: DataFrame, an
     rules that suggest an item, ``confidence`` and ``interest`` are their highest, and
     ``rank`` orders a shopper's items by confidence, then item.
 
-    Each rule first meets the shoppers of its rarest antecedent item; the other items
-    are then looked up one after another, so baskets are never gathered.
+    Rules with the same antecedent are looked up together. A basket of up to ``basket_items`` items is one
+    row, and all its suggestions come from the task that has it, so they are not shuffled. Larger baskets are joined.
     """
-    rules = materialize(rules.select(F.monotonically_increasing_id().alias("rule"), "*"), "numbered-rules")
-    items = rules.select("rule", F.explode("antecedent").alias("item")).join(support, "item")
-    ordered = items.groupBy("rule").agg(F.array_sort(F.collect_list(F.struct("support", "item"))).alias("by_support"))
-    pending = rules.join(ordered, "rule").select(
-        "consequent", "confidence", "interest", F.col("by_support.item").alias("items"), F.col("by_support.item")[0].alias("item")
-    )
-    found = materialize(baskets.select("user", "item").join(pending, "item"), "found")
-    for at in range(1, antecedent_size):
-        fewer = found.withColumn("item", F.col("items")[at]).join(baskets.select("user", "item"), ["user", "item"], "left_semi")
-        before, found = found, materialize(fewer, "found")
-        release_tables(before)
-    lacking = found.withColumn("item", F.col("consequent")).join(baskets.select("user", "item"), ["user", "item"], "left_anti")
-    best = lacking.groupBy("user", "item").agg(
-        F.count("*").alias("rules"), F.max("confidence").alias("confidence"), F.max("interest").alias("interest")
-    )
-    best = materialize(best, "suggested")
-    release_tables(found)
-    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("confidence"), "item"))
-    return best.select("user", "item", rank.alias("rank"), "rules", "confidence", "interest")
+    baskets = baskets.select("user", "item")
+    antecedent = F.array_sort("antecedent")
+    consequents = F.collect_list(F.struct(F.col("consequent").alias("item"), "confidence", "interest")).alias("consequents")
+    implied = rules.groupBy(*[antecedent[i].alias(c) for i, c in enumerate(_names(antecedent_size))]).agg(consequents)
+    implied = materialize(implied, "implied")
+    large = materialize(baskets.groupBy("user").count().where(F.col("count") > basket_items).select("user"), "large_baskets")
+    if large.isEmpty():
+        return _ranked(_implied_in_rows(baskets, implied, antecedent_size))
+    users = broadcast_checked(large)
+    small = _implied_in_rows(baskets.join(users, "user", "left_anti"), implied, antecedent_size)
+    joined = _implied_by_joins(baskets.join(users, "user", "left_semi"), implied, support, antecedent_size)
+    return _ranked(small).unionByName(_ranked(joined))

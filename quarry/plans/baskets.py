@@ -81,7 +81,7 @@ def _weights(spark: SparkSession, data_dir: str, bag: bool) -> DataFrame:
     pairs = _pairs(spark, data_dir)
     pruned = ix.prune_interactions(pairs, MIN_ITEM_PAIRS, MIN_USER_ITEMS)
     weighted = materialize(its.set_weights(pruned, distinct=False), "weights")
-    release_tables(pairs)
+    release_tables(pruned)
     return weighted
 
 

@@ -242,6 +242,38 @@ def test_recommendations_equal_a_search_of_every_basket(spark, sf001):
     assert got and got == expected
 
 
+def test_large_baskets_get_the_same_recommendations(spark):
+    rows = [(f"u{u}", f"i{i}") for u in range(12) for i in range(9) if (u * i + u) % 4]
+    weighted = its.set_weights(_rows(spark, rows))
+    rules = [([f"i{a}", f"i{b}", f"i{c}"], f"i{(a + b + c) % 9}", 1 / (a + b + c), 0.1 * a)
+             for a, b, c in itertools.combinations(range(9), 3) if (a + b + c) % 9 not in (a, b, c)]
+    df = spark.createDataFrame(rules, "antecedent array<string>, consequent string, confidence double, interest double")
+    found = [sorted(map(tuple, its.recommend_items(weighted, df, its.item_support(weighted), basket_items=n).collect())) for n in (50, 7, 0)]
+    assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_rules_are_not_written_once_for_each_buyer_of_an_item(spark, monkeypatch):
+    baskets_ = its.set_weights(_rows(spark, [(f"u{u}", x) for u in range(100) for x in ("a", f"x{u % 2}", f"y{u % 3}")]))
+    rules = [(["a", f"x{x}", f"y{y}"], f"z{z}", 0.5, 0.1) for x in range(2) for y in range(3) for z in range(20)]
+    df = spark.createDataFrame(rules, "antecedent array<string>, consequent string, confidence double, interest double")
+    written = []
+
+    def counted(rows, name="stage"):
+        table = materialize(rows, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(its, "materialize", counted)
+    assert its.recommend_items(baskets_, df, its.item_support(baskets_)).count() == 2000
+    assert max(written) <= len(rules)
+
+
+def test_pruning_keeps_no_counts_while_pairs_are_written(spark):
+    pairs = materialize(ix.distinct_pairs(_basket_fixture(spark)), "pairs")
+    pruned = ix.prune_interactions(pairs, 10, 5)
+    assert "Aggregate" not in pruned._jdf.queryExecution().executedPlan().toString() and pruned.count() == 100
+
+
 def _shuffle_bytes(spark):
     """Size of the shuffle files that Spark keeps."""
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
