@@ -152,7 +152,12 @@ def rule_report_lines(rules: DataFrame, counts: DataFrame) -> DataFrame:
         F.col("k").cast("long").alias("line_no"),
         F.format_string("Total number of frequent k=%d pairs are %d", "k", "n_itemsets").alias("line"),
     ).withColumn("line_no", F.col("line_no") - 1)
-    body = rules.select(
+    # One head line per itemset size of ``counts`` (sizes 2..RULE_SIZE).
+    n_head = RULE_SIZE - 1
+    # Rules are numbered as they are: their lines are several times as long.
+    numbered = number_lines(rules.select("antecedent", "consequent", "confidence", "interest"), ["antecedent", "consequent"])
+    body = numbered.select(
+        (F.col("line_no") + F.lit(n_head)).alias("line_no"),
         F.concat(
             F.lit("{ Association Rule : "),
             F.array_join("antecedent", ","),
@@ -163,13 +168,6 @@ def rule_report_lines(rules: DataFrame, counts: DataFrame) -> DataFrame:
             F.lit(" and interest : "),
             F.col("interest").cast("string"),
         ).alias("line"),
-        "antecedent",
-        "consequent",
-    )
-    # One head line per itemset size of ``counts`` (sizes 2..RULE_SIZE).
-    n_head = RULE_SIZE - 1
-    body = number_lines(body, ["antecedent", "consequent"]).select(
-        (F.col("line_no") + F.lit(n_head)).alias("line_no"), "line"
     )
     return head.unionByName(body)
 

@@ -214,6 +214,16 @@ def test_random_baskets_against_brute_force(spark, basket_list, min_support):
     assert all(got[s] <= got[s[:-1]] for s in got if len(s) > 2)
 
 
+def test_report_lines_are_not_stored_beside_the_report(spark):
+    rules = spark.createDataFrame([(["a", "b", "c"], "d", 0.5, 0.1)], "antecedent array<string>, consequent string, confidence double, interest double")
+    counts = spark.createDataFrame([(k, 1) for k in (2, 3, 4)], "k int, n_itemsets long")
+    before = set(written_stages())
+    lines = baskets.rule_report_lines(rules, counts).orderBy("line_no").collect()
+    assert tuple(lines[3]) == (4, "{ Association Rule : a,b,c}->d with confidence : 0.5 and interest : 0.1")
+    stored = [spark.read.parquet(path).columns for path in written_stages() if path not in before]
+    assert stored and not any("line" in columns for columns in stored)
+
+
 def test_bag_rule_report_lines(spark, sf001, tmp_path):
     report = baskets.rule_report_bag(spark, sf001, out_dir=str(tmp_path / "bag"))
     lines = [r.line for r in report.orderBy("line_no").collect()]
