@@ -38,6 +38,10 @@ BASKET_ITEMS = 50
 # Items of a basket that one task pairs up with all others.
 PART_ITEMS = 2_000
 
+# Pairs that may always be counted in one pass, and basket items of one file of baskets.
+PASS_PAIRS = 5_000_000
+FILE_ITEMS = 2_000_000
+
 # Sizes after which the sets found in baskets are written out, so that plans stay short.
 LEVELS_AT_ONCE = 4
 
@@ -124,10 +128,28 @@ def _with_frequent_subsets(rows: DataFrame, frequent: DataFrame, k: int, dropped
     return rows
 
 
-def _basket_rows(weighted: DataFrame) -> DataFrame:
-    """One row per basket: ``rest``, its items in ascending order with their multiplicities, and ``w``, which is 1."""
+def _basket_rows(weighted: DataFrame, parts: int) -> DataFrame:
+    """One row per basket: ``rest``, its items in ascending order with their multiplicities, and ``w``, which is 1. They are dealt out over ``parts`` tasks."""
     rest = F.array_sort(F.collect_list(F.struct("item", "m"))).alias("rest")
-    return weighted.groupBy("user").agg(rest).select(F.lit(1).cast("long").alias("w"), "rest")
+    return weighted.repartition(parts, "user").groupBy("user").agg(rest).select(F.lit(1).cast("long").alias("w"), "rest")
+
+
+def _basket_sizes(base: DataFrame, basket_items: int) -> tuple[int, int, int]:
+    """Items and pairs in all baskets of up to ``basket_items`` items, and the number of larger baskets."""
+    small = F.col("count") <= basket_items
+    pairs = F.col("count") * (F.col("count") - 1) / 2
+    found = base.groupBy("user").count().agg(F.sum(F.when(small, F.col("count"))), F.sum(F.when(small, pairs)), F.count_if(~small)).first()
+    return int(found[0] or 0), int(found[1] or 0), found[2]
+
+
+def _frequent(found: list[DataFrame], k: int, min_support: int, passes: int) -> DataFrame:
+    """Count the k-sets found in baskets and write out the frequent ones. Each pass takes the sets of some
+    first items, so only its share of all sets is shuffled and on disk at once."""
+    sets = reduce(DataFrame.unionByName, [rows.select(*_names(k), "w") for rows in found])
+    if passes == 1:
+        return materialize(_count(sets, k, min_support), f"itemsets_{k}")
+    turn = F.pmod(F.xxhash64("i1"), F.lit(passes))
+    return reduce(DataFrame.unionByName, [materialize(_count(sets.where(turn == at), k, min_support), f"itemsets_{k}") for at in range(passes)])
 
 
 def _grow(sets: DataFrame, k: int) -> DataFrame:
@@ -177,22 +199,24 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
         scratch.append(base)
 
     base = base.where("user IS NOT NULL AND item IS NOT NULL")
-    sizes = base.groupBy("user").count()
-    large = materialize(sizes.where(F.col("count") > basket_items).select("user"), "large_baskets")
-    if large.isEmpty():
+    items, pairs, n_large = _basket_sizes(base, basket_items)
+    if not n_large:
         small, joined = base, None
     else:
-        users = broadcast_checked(large)
+        large = base.groupBy("user").count().where(F.col("count") > basket_items).select("user")
+        users = broadcast_checked(materialize(large, "large_baskets"))
         small, joined = base.join(users, "user", "left_anti"), _pair_occurrences(base.join(users, "user", "left_semi"))
-    rows = materialize(_basket_rows(small), "baskets")
+    # Every core gets a file of baskets, so they needn't be shuffled again each time that sets grow from them.
+    rows = materialize(_basket_rows(small, max(base.sparkSession.sparkContext.defaultParallelism, items // FILE_ITEMS)), "baskets", "zstd")
     scratch.append(rows)
-    sets = _grow(spread(rows), 0).withColumnRenamed("nxt", "i1")
+    # A pass shuffles about as many pairs as the baskets have items.
+    passes = max(1, -(-pairs // max(items, PASS_PAIRS)))
+    sets = _grow(rows, 0).withColumnRenamed("nxt", "i1")
     sets = _grow(sets, 1).withColumnRenamed("nxt", "i2")
 
     k, levels, found = 2, [], [sets] if joined is None else [sets, joined]
     while True:
-        counted = reduce(DataFrame.unionByName, [rows.select(*_names(k), "w") for rows in found])
-        freq = materialize(_count(counted, k, min_support), f"itemsets_{k}")
+        freq = _frequent(found, k, min_support, passes if k == 2 else 1)
         levels.append(_as_itemsets(freq, k))
         if k == max_k or freq.isEmpty():
             break

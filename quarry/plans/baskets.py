@@ -35,7 +35,7 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     # Written once: pruning reads the distinct pairs three times, and one
     # shuffle of the raw rows is cheaper than three.
-    return materialize(ix.distinct_pairs(_purchases(spark, data_dir)), "distinct_pairs")
+    return materialize(ix.distinct_pairs(_purchases(spark, data_dir)), "distinct_pairs", "zstd")
 
 
 def popular_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,10 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def _weights(spark: SparkSession, data_dir: str, bag: bool) -> DataFrame:
     """The pruned baskets as a written table of (user, item, m)."""
     if bag:
-        return materialize(its.bag_prune(_purchases(spark, data_dir), MIN_ITEM_PAIRS, MIN_USER_ITEMS), "weights")
+        return materialize(its.bag_prune(_purchases(spark, data_dir), MIN_ITEM_PAIRS, MIN_USER_ITEMS), "weights", "zstd")
     pairs = _pairs(spark, data_dir)
     pruned = ix.prune_interactions(pairs, MIN_ITEM_PAIRS, MIN_USER_ITEMS)
-    weighted = materialize(its.set_weights(pruned, distinct=False), "weights")
+    weighted = materialize(its.set_weights(pruned, distinct=False), "weights", "zstd")
     release_tables(pruned)
     return weighted
 

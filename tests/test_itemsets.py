@@ -347,6 +347,28 @@ def test_mining_deletes_its_working_tables(spark, tmp_path, name):
     assert found and not left & {"baskets", "distinct_pairs", "found", "itemset_base"}
 
 
+@pytest.mark.parametrize("name", [
+    "frequent_itemsets",
+])
+def test_pairs_are_counted_in_passes(spark, tmp_path, monkeypatch, name):
+    rows = [(f"u{u}", f"i{(u * 7 + i * i) % 40}", 1.0, "0") for u in range(300) for i in range(12)]
+    data = str(tmp_path)
+    spark.createDataFrame(rows, "user string, item string, ratings double, timestamp string").write.parquet(data + "/purchases.parquet")
+    expected = sorted(map(str, getattr(baskets, name)(spark, data).collect()))
+    counted = []
+
+    def noted(df, stage="stage", *args):
+        table = materialize(df, stage, *args)
+        if stage == "itemsets_2":
+            counted.append(table.count())
+        return table
+
+    monkeypatch.setattr(its, "materialize", noted)
+    monkeypatch.setattr(its, "PASS_PAIRS", 100, raising=False)
+    assert sorted(map(str, getattr(baskets, name)(spark, data).collect())) == expected != []
+    assert max(counted) < 0.7 * sum(counted)
+
+
 def test_a_written_table_keeps_no_shuffle_files(spark):
     before = _shuffle_bytes(spark)
     rows = spark.range(300_000).select(F.xxhash64("id").alias("x")).repartition(4, "x")
