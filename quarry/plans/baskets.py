@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import families as fm
 from quarry.operators import interactions as ix
 from quarry.operators import itemsets as its
-from quarry.session import materialize, new_output_dir, release_tables
+from quarry.session import broadcast_checked, materialize, new_output_dir, release_tables
 from quarry.sources.sinks import number_lines, write_numbered_report
 from quarry.sources.tables import read_interactions
 
@@ -126,14 +126,22 @@ def member_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and interest of every 3-to-1 rule of each frequent 4-itemset."""
-    return _metrics(_weights(spark, data_dir, bag=False), bag=False)[0]
+    weighted = _weights(spark, data_dir, bag=False)
+    metrics, _ = _metrics(weighted, bag=False)
+    release_tables(weighted)
+    return metrics
+
+
+def _support(weighted: DataFrame) -> DataFrame:
+    """Support of each item, written out so that the baskets can be deleted. As a broadcast it spares a shuffle of all rules."""
+    return broadcast_checked(materialize(its.item_support(weighted), "item_support"))
 
 
 def _metrics(weighted: DataFrame, bag: bool) -> tuple[DataFrame, DataFrame]:
     """Metrics of all rules and the itemsets that they come from."""
     n_baskets = weighted.select("user").distinct().count()
     sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, prune_items=not bag, stored=True)
-    return its.rule_metrics(sets, its.item_support(weighted), n_baskets, RULE_SIZE), sets
+    return its.rule_metrics(sets, _support(weighted), n_baskets, RULE_SIZE), sets
 
 
 def _rules(weighted: DataFrame, bag: bool) -> tuple[DataFrame, DataFrame]:

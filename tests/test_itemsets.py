@@ -347,6 +347,14 @@ def test_mining_deletes_its_working_tables(spark, tmp_path, name):
     assert found and not left & {"baskets", "distinct_pairs", "found", "itemset_base"}
 
 
+@pytest.mark.parametrize(("name", "table"), [
+    ("rule_metrics", "weights"),
+])
+def test_results_keep_no_table_that_they_were_mined_from(spark, tmp_path, name, table):
+    left, found = _left_tables(spark, tmp_path, name)
+    assert found and table not in left
+
+
 @pytest.mark.parametrize("name", [
     "frequent_itemsets",
 ])
