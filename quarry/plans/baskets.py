@@ -120,8 +120,8 @@ def itemset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support of each item occurring in a frequent 4-itemset."""
     weighted = _weights(spark, data_dir, bag=False)
-    sets = its.frequent_itemsets(weighted, MIN_SUPPORT, RULE_SIZE, stored=True)
-    return its.member_item_support(sets, its.item_support(weighted), RULE_SIZE)
+    support = _support(weighted)
+    return its.member_item_support(_itemsets(weighted, bag=False), support, RULE_SIZE)
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
