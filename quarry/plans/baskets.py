@@ -153,18 +153,22 @@ def _rules(weighted: DataFrame, bag: bool) -> tuple[DataFrame, DataFrame]:
     return rules, counts
 
 
+def _numbered(rules: DataFrame) -> DataFrame:
+    """Rules in the order of the report. They are numbered as they are, since their lines are several times as long."""
+    return number_lines(rules, ["antecedent", "consequent"])
+
+
 def rule_report_lines(rules: DataFrame, counts: DataFrame) -> DataFrame:
     """The text report: three 'Total number of frequent k=K pairs are C' lines, then
-    one line per rule sorted by antecedent and consequent; numbered from 1."""
+    one line per rule sorted by antecedent and consequent; numbered from 1. Rules that have a
+    ``line_no`` are in that order already."""
     head = counts.select(
         F.col("k").cast("long").alias("line_no"),
         F.format_string("Total number of frequent k=%d pairs are %d", "k", "n_itemsets").alias("line"),
     ).withColumn("line_no", F.col("line_no") - 1)
     # One head line per itemset size of ``counts`` (sizes 2..RULE_SIZE).
     n_head = RULE_SIZE - 1
-    # Rules are numbered as they are: their lines are several times as long.
-    numbered = number_lines(rules.select("antecedent", "consequent", "confidence", "interest"), ["antecedent", "consequent"])
-    body = numbered.select(
+    body = (rules if "line_no" in rules.columns else _numbered(rules)).select(
         (F.col("line_no") + F.lit(n_head)).alias("line_no"),
         F.concat(
             F.lit("{ Association Rule : "),
@@ -190,10 +194,12 @@ def write_rule_report(rules: DataFrame, counts: DataFrame, path: str) -> DataFra
 def _job(spark: SparkSession, data_dir: str, bag: bool, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     weighted = _weights(spark, data_dir, bag)
     rules, counts = _rules(weighted, bag)
-    release_tables(weighted)
+    numbered = _numbered(rules)
+    # The numbered rules serve the report and the result, so that rules are on disk only once beside the text.
+    release_tables(weighted, rules)
     out = out_dir or new_output_dir(spark, "rule-report-bag" if bag else "rule-report")
-    report = write_rule_report(rules, counts, out)
-    return rules, report
+    report = write_rule_report(numbered, counts, out)
+    return numbered.drop("line_no"), report
 
 
 def association_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ def number_lines(df: DataFrame, order: list[Column | str], name: str = "line_no"
     tagged = materialize(
         sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()),
         "numbered",
+        "zstd",
     )
     local = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -39,7 +40,7 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
 
     With ``order`` the lines are written in that order. ``single_file`` makes
     one part file, as report readers expect: all tasks format, sort and write
-    lines in parallel, and their files are then joined byte by byte. It replaces
+    lines in parallel, and their compressed files are then unpacked into one. It replaces
     an earlier such file; a folder with other part files is refused.
     """
     out = df.select(F.col(column).alias("value"), *(order or []))
@@ -53,7 +54,7 @@ def write_text_lines(df: DataFrame, column: str, path: str, order: list[Column |
         raise FileExistsError(f"{path} holds part files of another output")
     parts = new_output_dir(df.sparkSession, "lines")
     with shuffles_deleted(df.sparkSession):
-        out.write.option("compression", "none").text(parts)
+        out.write.option("compression", "gzip").text(parts)
     _join_files(df.sparkSession, parts, f"{path.rstrip('/')}/part-00000.txt")
 
 
@@ -66,7 +67,7 @@ def _part_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _join_files(spark: SparkSession, parts: str, target: str) -> None:
-    """Move the lines of the part files in ``parts`` to one new file in the order of their names.
+    """Move the lines of the gzip part files in ``parts`` to one new plain file in the order of their names.
 
     Each part is deleted once it is copied, so that the lines are not on disk twice. ``parts`` goes last.
     """
@@ -76,7 +77,7 @@ def _join_files(spark: SparkSession, parts: str, target: str) -> None:
     out = path.getFileSystem(conf).create(path, True)
     try:
         for name in _part_names(spark, parts):
-            part = store.open(hadoop.fs.Path(source, name))
+            part = spark._jvm.java.util.zip.GZIPInputStream(store.open(hadoop.fs.Path(source, name)), 1 << 16)
             try:
                 hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
             finally:

@@ -350,6 +350,7 @@ def test_mining_deletes_its_working_tables(spark, tmp_path, name):
 @pytest.mark.parametrize(("name", "table"), [
     ("rule_metrics", "weights"),
     ("member_item_support", "weights"),
+    ("rule_report_bag", "rules"),
 ])
 def test_results_keep_no_table_that_they_were_mined_from(spark, tmp_path, name, table):
     left, found = _left_tables(spark, tmp_path, name)
