@@ -361,6 +361,7 @@ def test_results_keep_no_table_that_they_were_mined_from(spark, tmp_path, name,
     "frequent_itemsets",
     "frequent_itemsets_bag",
 ])
+    "itemset_counts",
 def test_pairs_are_counted_in_passes(spark, tmp_path, monkeypatch, name):
     rows = [(f"u{u}", f"i{(u * 7 + i * i) % 40}", 1.0, "0") for u in range(300) for i in range(12)]
     data = str(tmp_path)
