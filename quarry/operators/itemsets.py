@@ -223,7 +223,7 @@ def frequent_itemsets(weighted: DataFrame, min_support: int = 10, max_k: int | N
         frequent = broadcast_checked(freq.select(*_names(k)))
         sets = sets.join(frequent, _names(k), "left_semi")
         if k % LEVELS_AT_ONCE == 0:
-            scratch.append(materialize(sets, f"occurrences_{k}"))
+            scratch.append(materialize(sets, f"occurrences_{k}", "zstd"))
             sets = spread(scratch[-1])
         grown = [_grow(sets, k)]
         if joined is not None:
